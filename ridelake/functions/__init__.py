@@ -16,6 +16,7 @@ from ridelake.functions.columns import (
     safe_cast,
     surrogate_key,
     trim_space,
+    wall_clock,
 )
 
 __all__ = [
@@ -30,4 +31,5 @@ __all__ = [
     "safe_cast",
     "surrogate_key",
     "trim_space",
+    "wall_clock",
 ]

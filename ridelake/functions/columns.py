@@ -93,3 +93,15 @@ def parse_event_time(c: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> C
 def trim_space(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
+def wall_clock(value: object) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock time given as text, date or datetime.
+
+    Built from text so its value never depends on the Python or session time
+    zone, and typed like the trip columns so filters on them reach the
+    Parquet scan unchanged.
+    """
+    if hasattr(value, "isoformat"):
+        value = value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ridelake.functions import wall_clock
 from ridelake.session import new_workspace
 
 HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -162,7 +163,7 @@ def load_after_high_water(spark: SparkSession, rows: DataFrame, path: str, ts_co
     takes every row.  Late rows are therefore never loaded.
     """
     mark = high_water_mark(spark, path, ts_col)
-    return rows if mark is None else rows.where(F.col(ts_col) > F.lit(mark))
+    return rows if mark is None else rows.where(F.col(ts_col) > wall_clock(mark))
 
 
 def days_in_window(start: datetime, end: datetime) -> list[date]:
@@ -189,7 +190,7 @@ def replace_time_interval(
     Rows of touched partitions outside the window are kept; a partition left
     empty is emptied.  Running the same load twice gives the same table.
     """
-    in_window = (F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end))
+    in_window = (F.col(ts_col) >= wall_clock(start)) & (F.col(ts_col) < wall_clock(end))
     new = rows.where(in_window)
     touched = days_in_window(start, end)
     if table_exists(spark, path):
