@@ -22,7 +22,8 @@ REPORT_SCHEMA = "table_name string, check_name string, column_name string, failu
 class Check:
     """One declared check on one table.
 
-    Row checks carry ``failing_row``, a condition true on each failing row.
+    Row checks carry ``failing_row``, which builds a condition true on each
+    failing row (built lazily, so checks can be declared before a session exists).
     Key checks carry ``failing_keys``, which maps the table to one row per
     failure.
     """
@@ -30,23 +31,23 @@ class Check:
     table_name: str
     check_name: str
     column_name: str
-    failing_row: Column | None = None
+    failing_row: Callable[[], Column] | None = field(default=None, compare=False)
     failing_keys: Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
 
 
 def not_null(table: str, column: str) -> Check:
     """Fails on every NULL row."""
-    return Check(table, "not_null", column, failing_row=F.col(column).isNull())
+    return Check(table, "not_null", column, failing_row=lambda: F.col(column).isNull())
 
 
 def non_negative(table: str, column: str) -> Check:
     """Fails on every value below 0; NULL passes."""
-    return Check(table, "non_negative", column, failing_row=F.col(column) < 0)
+    return Check(table, "non_negative", column, failing_row=lambda: F.col(column) < 0)
 
 
 def positive(table: str, column: str) -> Check:
     """Fails on every value at or below 0; NULL passes."""
-    return Check(table, "positive", column, failing_row=F.col(column) <= 0)
+    return Check(table, "positive", column, failing_row=lambda: F.col(column) <= 0)
 
 
 def unique(table: str, column: str) -> Check:
@@ -117,7 +118,7 @@ class QualityCheckFailed(RuntimeError):
 
 
 def _row_check_counts(table: str, df: DataFrame, checks: list[Check]) -> DataFrame:
-    counts = df.agg(*[F.count_if(c.failing_row).alias(f"_c{i}") for i, c in enumerate(checks)])
+    counts = df.agg(*[F.count_if(c.failing_row()).alias(f"_c{i}") for i, c in enumerate(checks)])
     entries = [
         F.struct(
             F.lit(c.table_name).alias("table_name"),
