@@ -44,7 +44,7 @@ GREEN_STAGED_COLUMNS = [
 ]
 
 
-def _stage_taxi(raw: DataFrame, prefix: str, money: list[str], with_trip_type: bool) -> DataFrame:
+def _stage_taxi(raw: DataFrame, prefix: str, money: list[str], with_trip_type: bool, carry: dict[str, str] | None) -> DataFrame:
     cols = [
         F.col("VendorID").cast("int").alias("vendor_id"),
         safe_cast("RatecodeID", "int").alias("rate_code_id"),
@@ -60,17 +60,25 @@ def _stage_taxi(raw: DataFrame, prefix: str, money: list[str], with_trip_type: b
         cols.append(safe_cast("trip_type", "int").alias("trip_type"))
     cols += [F.col(m).cast(MONEY).alias(m) for m in money]
     cols.append(F.col("payment_type").cast("int").alias("payment_type"))
+    cols += [F.col(name).cast(dtype).alias(name) for name, dtype in (carry or {}).items()]
     return raw.where(F.col("VendorID").isNotNull()).select(*cols)
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
-    """Staged green trips (19 columns); rows without a vendor are dropped."""
-    return _stage_taxi(raw, "lpep", GREEN_MONEY, with_trip_type=True)
+def stage_green(raw: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
+    """Staged green trips (19 columns); rows without a vendor are dropped.
+
+    ``carry`` maps further raw columns to the type they are carried as, after
+    the staged columns.
+    """
+    return _stage_taxi(raw, "lpep", GREEN_MONEY, with_trip_type=True, carry=carry)
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
-    """Staged yellow trips (17 columns); rows without a vendor are dropped."""
-    return _stage_taxi(raw, "tpep", YELLOW_MONEY, with_trip_type=False)
+def stage_yellow(raw: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
+    """Staged yellow trips (17 columns); rows without a vendor are dropped.
+
+    ``carry`` maps further raw columns to the type they are carried as.
+    """
+    return _stage_taxi(raw, "tpep", YELLOW_MONEY, with_trip_type=False, carry=carry)
 
 
 def stage_fhv(raw: DataFrame) -> DataFrame:

@@ -45,6 +45,8 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Full refresh: the table becomes exactly ``df``."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -96,7 +98,9 @@ def overwrite_partitions(
     is changed.
     """
     staging = new_workspace(spark, "staging")
-    rows.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    # Rebalancing by partition keeps one date's rows in few files, and lets
+    # adaptive execution split a date that holds a large share of the rows.
+    rows.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
     present = [r[0] for r in staged.select(partition_col).distinct().collect()]
     if present:

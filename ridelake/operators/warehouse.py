@@ -85,10 +85,11 @@ REVENUE_COLUMNS = [
 ]
 
 
-def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
+def union_services(green: DataFrame, yellow: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Staged green and yellow trips stacked and tagged ``Green``/``Yellow``.
 
-    Yellow rows get trip type 1 and an e-hail fee of 0 (not NULL).
+    Yellow rows get trip type 1 and an e-hail fee of 0 (not NULL).  ``extra``
+    names carried columns kept after ``service_type``.
     """
     g = green.withColumn("service_type", F.lit("Green"))
     y = yellow.withColumns(
@@ -98,7 +99,8 @@ def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
             "service_type": F.lit("Yellow"),
         }
     )
-    return g.select(*UNIONED_COLUMNS).unionByName(y.select(*UNIONED_COLUMNS))
+    cols = [*UNIONED_COLUMNS, *extra]
+    return g.select(*cols).unionByName(y.select(*cols))
 
 
 def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
@@ -112,7 +114,7 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Col
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
-def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
+def clean_trips(unioned: DataFrame, payment_types: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Keyed, deduplicated trips with their payment description (22 columns).
 
     ``payment_type`` becomes ``coalesce(payment_type, 0)``; the description is
@@ -126,7 +128,7 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
             "trip_id": surrogate_key(*TRIP_KEY),
         }
     )
-    tie_break = [c for c in CLEANED_COLUMNS if c not in ("trip_id", "payment_type_description")]
+    tie_break = [c for c in CLEANED_COLUMNS if c not in ("trip_id", "payment_type_description")] + list(extra)
     order = [F.col("dropoff_datetime").asc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in tie_break if c != "dropoff_datetime"
     ]
@@ -141,11 +143,11 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     return joined.withColumn(
         "payment_type_description",
         F.coalesce(F.col("payment_type_description"), F.lit("Unknown")),
-    ).select(*CLEANED_COLUMNS)
+    ).select(*CLEANED_COLUMNS, *extra)
 
 
-def trip_fact(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
-    """The trip fact (27 columns): cleaned trips with both zones and a duration."""
+def trip_fact(cleaned: DataFrame, zones: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The trip fact (27 columns, then ``extra``): cleaned trips with both zones and a duration."""
     z = bounded_broadcast(
         zones.select(F.col("LocationID").cast("int").alias("_zone_id"), "Borough", "Zone")
     )
@@ -164,7 +166,7 @@ def trip_fact(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
     out = out.withColumn(
         "trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime")
     )
-    return out.select(*FACT_COLUMNS)
+    return out.select(*FACT_COLUMNS, *extra)
 
 
 def _mean(c: str) -> Column:

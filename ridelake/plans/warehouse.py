@@ -448,3 +448,50 @@ FHV_MONTHLY_TRIPS_SQL = """
 SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, COUNT(*) AS trips
 FROM fhv_trips GROUP BY 1
 """
+
+
+# ------------------------------------------------------- file-scoped fact runs
+
+def monthly_source_files(feed: str, year: int, months) -> list[str]:
+    """Names of a feed's monthly source files for the given months."""
+    return [f"{feed}_tripdata_{year}-{m:02d}.parquet" for m in months]
+
+
+def fact_rows_for_months(spark: SparkSession, root: str, year: int, months, carry: dict[str, str] | None = None) -> DataFrame:
+    """Fact rows built from the given monthly files of both feeds only.
+
+    Staging, union and deduplication see only those files' rows.  ``carry``
+    maps raw columns to carry into the fact after its 27 columns.
+    """
+    extra = list(carry or {})
+    green = read_input(spark, root, "green_trips").where(F.col("source_file").isin(monthly_source_files("green", year, months)))
+    yellow = read_input(spark, root, "yellow_trips").where(F.col("source_file").isin(monthly_source_files("yellow", year, months)))
+    unioned = union_services(stage_green(green, carry), stage_yellow(yellow, carry), extra)
+    cleaned = clean_trips(unioned, read_input(spark, root, "payment_types"), extra)
+    return trip_fact(cleaned, read_input(spark, root, "taxi_zones"), extra)
+
+
+def incremental_fact_by_month(spark: SparkSession, root: str, year: int = 2024, months=range(1, 7), fact_path: str | None = None) -> DataFrame:
+    """Load the fact one monthly file at a time, each run above the stored high-water mark.
+
+    Late rows are never loaded, and a far-future pickup in an early file
+    blocks later months; both are the documented behaviour of the load.
+    """
+    configure(spark)
+    fact_path = fact_path or new_workspace(spark, "warehouse") + "/fct_trips"
+    for m in months:
+        load_fact(spark, fact_rows_for_months(spark, root, year, [m]), fact_path)
+    return read_fact(spark, fact_path)
+
+
+def widened_fact(spark: SparkSession, root: str, year: int = 2024, fact_path: str | None = None) -> DataFrame:
+    """Build the fact from January-March, then merge April-June rows that carry ``cbd_congestion_fee``.
+
+    The table gains the column; rows only from the first run read it as NULL.
+    """
+    configure(spark)
+    fact_path = fact_path or new_workspace(spark, "warehouse") + "/fct_trips"
+    load_fact(spark, fact_rows_for_months(spark, root, year, [1, 2, 3]), fact_path)
+    carry = {"cbd_congestion_fee": "decimal(18,3)"}
+    load_fact(spark, fact_rows_for_months(spark, root, year, [4, 5, 6], carry), fact_path, high_water=False)
+    return read_fact(spark, fact_path, tuple(carry))
