@@ -17,13 +17,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_INTEGRAL = {"tinyint", "smallint", "int", "integer", "bigint", "long", "short", "byte"}
+
+
 def safe_cast(c: Column | str, data_type: str, strict: bool = False) -> Column:
     """Cast ``c`` to ``data_type``; bad input gives NULL unless ``strict``.
 
+    Integer targets round instead of truncating (half to even), and accept
+    numeric text with a fraction: ``'1.0'`` becomes 1 and ``2.7`` becomes 3.
     A strict cast fails the job on bad input, as a plain SQL cast does under
     ANSI mode.
     """
     c = _col(c)
+    if data_type.lower() in _INTEGRAL:
+        rounded = F.bround(c.try_cast("decimal(38,9)"), 0)
+        return rounded.cast(data_type) if strict else rounded.try_cast(data_type)
     return c.cast(data_type) if strict else c.try_cast(data_type)
 
 
