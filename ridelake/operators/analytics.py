@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import duration_hours, trim_space, wall_clock
-from ridelake.operators.lookups import bounded_broadcast
+from ridelake.operators.lookups import bounded_broadcast, join_pickup_zone, join_zone_counts
 
 
 def _count(df: DataFrame, name: str = "trips") -> DataFrame:
@@ -28,6 +28,30 @@ def _day_bounds(day: str | date) -> tuple:
     return wall_clock(d), wall_clock(d + timedelta(days=1))
 
 
+def filter_time_window(df: DataFrame, ts_col: str, start: object, end: object) -> DataFrame:
+    """Rows with ``start <= ts_col < end`` (a half-open run window)."""
+    return df.where((F.col(ts_col) >= wall_clock(start)) & (F.col(ts_col) < wall_clock(end)))
+
+
+def row_count(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Total rows, or rows per group of ``by``."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def sql_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` to SQL as temporary view ``name`` without storing it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def pickup_counts_sql(trips: DataFrame, location_col: str = "PULocationID") -> DataFrame:
+    """Trips per pickup location, written in SQL over the frame passed as ``{trips}``."""
+    return trips.sparkSession.sql(
+        f"SELECT {location_col}, COUNT(1) AS frequent_pickup FROM {{trips}} GROUP BY {location_col}",
+        trips=trips,
+    )
+
+
 def count_short_trips(trips: DataFrame, ts_col: str, distance_col: str, start: str, end: str, max_distance: float = 1.0) -> DataFrame:
     """Trips with distance at most ``max_distance`` picked up in ``[start, end]`` (both ends included)."""
     return _count(
@@ -74,10 +98,9 @@ def top_zone_by_revenue(trips: DataFrame, zones: DataFrame, ts_col: str, day: st
         .groupBy("PULocationID")
         .agg(F.sum("total_amount").alias("total_amount"))
     )
-    z = bounded_broadcast(zones.select(F.col("LocationID").cast("bigint").alias("_zone_id"), "Zone"))
-    joined = sums.join(z, sums["PULocationID"] == z["_zone_id"], "left")
     return (
-        joined.select("PULocationID", "Zone", "total_amount")
+        join_pickup_zone(sums, zones)
+        .select("PULocationID", "Zone", "total_amount")
         .orderBy(F.col("total_amount").desc_nulls_last(), F.col("PULocationID").asc_nulls_last())
         .limit(1)
     )
@@ -141,10 +164,9 @@ def least_frequent_zones(counts: DataFrame, zones: DataFrame, k: int = 20, locat
     Counts are aggregated before the join, and the inner join drops zones
     without trips and ids without a zone.  Ties go to the smallest id.
     """
-    z = bounded_broadcast(zones.select(F.col("LocationID").cast("int").alias("LocationID"), "Borough", "Zone", "service_zone"))
-    joined = counts.join(z, counts[location_col] == z["LocationID"], "inner")
     return (
-        joined.select("LocationID", "frequent_pickup", "Borough", "Zone", "service_zone")
+        join_zone_counts(counts, zones, location_col)
+        .select("LocationID", "frequent_pickup", "Borough", "Zone", "service_zone")
         .orderBy(F.col("frequent_pickup").asc(), F.col("LocationID").asc())
         .limit(k)
     )

@@ -61,6 +61,16 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     w.parquet(path)
 
 
+def append_new_columns(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append rows that may carry columns the table lacks.
+
+    Files keep their own schema; reading with ``read_table(...,
+    merge_schema=True)`` shows the union of columns, older rows reading NULL
+    in new ones.  No column is dropped or retyped.
+    """
+    append_table(df, path, partition_by)
+
+
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this module created in the same run."""
     try:
@@ -124,6 +134,28 @@ def _partition_values(df: DataFrame, partition_col: str) -> list[object]:
     return [r[0] for r in df.select(partition_col).distinct().collect()]
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def partition_dirs(spark: SparkSession, path: str, partition_col: str) -> dict[str, str]:
+    """Partition folder names (``col=value``) of a table mapped to their full paths.
+
+    A listing of the table's top folder: metadata only, no Spark job.
+    """
+    fs, root = _hadoop_fs(spark, path)
+    if not fs.exists(root):
+        return {}
+    out = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{partition_col}="):
+            out[name] = status.getPath().toString()
+    return out
+
+
 def merge_upsert(
     spark: SparkSession,
     batch: DataFrame,
@@ -135,38 +167,79 @@ def merge_upsert(
     """Replace target rows whose key is in ``batch`` and insert the rest.
 
     The partition column must be a function of the key, so a key's old row
-    lives in the partition its new row goes to.  Columns new in ``batch`` are
-    added to the table; older rows read them as NULL.  A batch that repeats a
-    key is rejected before anything is written.
+    lives in the partition its new row goes to.  The batch is computed once
+    into a staging folder; the partitions it touches are found by listing
+    that folder, and only their old rows are read (their file schemas alone
+    are merged).  One dynamic-overwrite write then replaces exactly those
+    partitions; every one of them receives batch rows, so none is emptied.
+    Columns new in ``batch`` are added to the table; older rows read them as
+    NULL.  A batch that repeats a key is rejected before anything is written.
     """
-    if reject_duplicate_keys:
-        repeated = batch.groupBy(*keys).count().where("count > 1").limit(1).count()
-        if repeated:
-            raise ValueError(f"batch repeats a key of {list(keys)}; nothing was written")
-    if not table_exists(spark, path):
-        replace_table(batch, path, [partition_col])
-        return
-    touched = _partition_values(batch, partition_col)
-    old = read_table(spark, path, merge_schema=True).where(_in_partitions(partition_col, touched))
-    kept = old.join(batch.select(*keys).distinct(), list(keys), "left_anti")
-    merged = kept.unionByName(batch, allowMissingColumns=True)
-    overwrite_partitions(spark, merged, path, partition_col, touched)
+    staging = new_workspace(spark, "merge-batch")
+    batch.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    try:
+        touched = partition_dirs(spark, staging, partition_col)
+        if not touched:
+            return
+        staged = spark.read.schema(batch.schema).parquet(staging)
+        if reject_duplicate_keys:
+            repeated = staged.groupBy(*keys).count().where("count > 1").limit(1).count()
+            if repeated:
+                raise ValueError(f"batch repeats a key of {list(keys)}; nothing was written")
+        existing = partition_dirs(spark, path, partition_col)
+        old_paths = [existing[name] for name in touched if name in existing]
+        if not existing:
+            replace_table(staged, path, [partition_col])
+            return
+        if old_paths:
+            old = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*old_paths)
+            kept = old.join(staged.select(*keys).distinct(), list(keys), "left_anti")
+            merged = kept.unionByName(staged, allowMissingColumns=True)
+        else:
+            merged = staged
+        (
+            merged.hint("rebalance", partition_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
+    finally:
+        _delete_own(spark, staging)
 
 
-def high_water_mark(spark: SparkSession, path: str, ts_col: str) -> object:
-    """Largest ``ts_col`` in the table; None when the table is missing or empty."""
+def high_water_mark(spark: SparkSession, path: str, ts_col: str, partition_col: str | None = None) -> object:
+    """Largest ``ts_col`` in the table; None when the table is missing or empty.
+
+    When the table is partitioned by the date of ``ts_col`` (``partition_col``),
+    only the newest date partition is scanned: it is found by listing the
+    table's folders, so the cost does not grow with the table.
+    """
+    if partition_col:
+        dirs = partition_dirs(spark, path, partition_col)
+        dated = sorted(
+            (name.split("=", 1)[1], full) for name, full in dirs.items() if not name.endswith(HIVE_NULL_PARTITION)
+        )
+        for _, full in reversed(dated):
+            mark = spark.read.option("basePath", path).parquet(full).agg(F.max(ts_col)).first()[0]
+            if mark is not None:
+                return mark
+        if dated:
+            return None
     if not table_exists(spark, path):
         return None
     return read_table(spark, path).agg(F.max(ts_col)).first()[0]
 
 
-def load_after_high_water(spark: SparkSession, rows: DataFrame, path: str, ts_col: str) -> DataFrame:
+def load_after_high_water(
+    spark: SparkSession, rows: DataFrame, path: str, ts_col: str, partition_col: str | None = None
+) -> DataFrame:
     """``rows`` strictly later than the table's largest ``ts_col``.
 
     A missing table, or one whose maximum is NULL, counts as a first run and
     takes every row.  Late rows are therefore never loaded.
     """
-    mark = high_water_mark(spark, path, ts_col)
+    mark = high_water_mark(spark, path, ts_col, partition_col)
     return rows if mark is None else rows.where(F.col(ts_col) > wall_clock(mark))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import code_to_label, duration_minutes, month_start, surrogate_key
-from ridelake.operators.lookups import bounded_broadcast
+from ridelake.operators.lookups import join_both_zones, join_payment_description
 from ridelake.operators.staging import GREEN_MONEY, GREEN_STAGED_COLUMNS, MONEY
 
 # Vendor codes and their names in the vendor dimension; other codes have no name.
@@ -133,36 +133,12 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame, extra: Sequence[st
         F.col(c).asc_nulls_last() for c in tie_break if c != "dropoff_datetime"
     ]
     deduped = dedupe_keep_first(keyed, ["trip_id"], order)
-    payments = bounded_broadcast(
-        payment_types.select(
-            F.col("payment_type").cast("int").alias("_payment_code"),
-            F.col("description").alias("payment_type_description"),
-        )
-    )
-    joined = deduped.join(payments, deduped["payment_type"] == payments["_payment_code"], "left")
-    return joined.withColumn(
-        "payment_type_description",
-        F.coalesce(F.col("payment_type_description"), F.lit("Unknown")),
-    ).select(*CLEANED_COLUMNS, *extra)
+    return join_payment_description(deduped, payment_types).select(*CLEANED_COLUMNS, *extra)
 
 
 def trip_fact(cleaned: DataFrame, zones: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The trip fact (27 columns, then ``extra``): cleaned trips with both zones and a duration."""
-    z = bounded_broadcast(
-        zones.select(F.col("LocationID").cast("int").alias("_zone_id"), "Borough", "Zone")
-    )
-    pu = z.select(
-        F.col("_zone_id").alias("_pu_id"),
-        F.col("Borough").alias("pickup_borough"),
-        F.col("Zone").alias("pickup_zone"),
-    )
-    do = z.select(
-        F.col("_zone_id").alias("_do_id"),
-        F.col("Borough").alias("dropoff_borough"),
-        F.col("Zone").alias("dropoff_zone"),
-    )
-    out = cleaned.join(pu, cleaned["pickup_location_id"] == pu["_pu_id"], "left")
-    out = out.join(do, out["dropoff_location_id"] == do["_do_id"], "left")
+    out = join_both_zones(cleaned, zones, "pickup_location_id", "dropoff_location_id")
     out = out.withColumn(
         "trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime")
     )

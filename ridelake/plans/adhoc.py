@@ -82,7 +82,7 @@ def longest_yellow_trip_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def yellow_pickup_counts(spark: SparkSession, root: str) -> DataFrame:
     """Yellow trips per pickup location."""
-    return A.pickup_counts(read_input(spark, root, "yellow_trips", ["PULocationID"]))
+    return A.pickup_counts_sql(read_input(spark, root, "yellow_trips", ["PULocationID"]))
 
 
 def busiest_yellow_pickups(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import wall_clock
 from ridelake.operators import quality as Q
-from ridelake.operators.lookups import bounded_broadcast
+from ridelake.operators.lookups import join_payment_name
 from ridelake.operators.staging import INGESTED_COLUMNS
+from ridelake.operators.warehouse import dedupe_keep_first
 from ridelake.operators.tables import (
     append_table,
     days_in_window,
@@ -112,20 +113,21 @@ def staged_rows(ingested: DataFrame, payment_names: DataFrame, start: datetime,
 
     Nothing is deduplicated and negative fares stay; the checks report them.
     """
-    names = bounded_broadcast(
-        payment_names.select(
-            F.col("payment_type_id").cast("bigint").alias("_payment_id"),
-            F.col("payment_type_name"),
-        )
-    )
     window = _window(ingested, "pickup_datetime", start, end, "pickup_date")
-    joined = window.join(names, window["payment_type"] == names["_payment_id"], "left")
-    return joined.select(*STAGED_COLUMNS, "pickup_date")
+    return join_payment_name(window, payment_names).select(*STAGED_COLUMNS, "pickup_date")
 
 
-def stage(spark: SparkSession, tables: IntervalTables, payment_names: DataFrame, start: datetime, end: datetime) -> Q.CheckReport:
-    """Replace the window in the staging table, then check the staging table."""
+def stage(spark: SparkSession, tables: IntervalTables, payment_names: DataFrame, start: datetime, end: datetime,
+          dedupe_keys: Sequence[str] | None = None) -> Q.CheckReport:
+    """Replace the window in the staging table, then check the staging table.
+
+    Staging keeps repeats by default (the checks report them); with
+    ``dedupe_keys`` one row per key is kept, the earliest extracted first.
+    """
     rows = staged_rows(read_ingested(spark, tables), payment_names, start, end)
+    if dedupe_keys:
+        order = [F.col("extracted_at").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in STAGED_COLUMNS if c not in dedupe_keys]
+        rows = dedupe_keep_first(rows, list(dedupe_keys), order)
     replace_time_interval(spark, rows, tables.staging, "pickup_datetime", start, end, "pickup_date")
     return Q.run_checks(spark, {"staging": read_staged(spark, tables)}, STAGING_CHECKS)
 
@@ -179,6 +181,7 @@ def run_interval(
     end: datetime,
     taxi_types: Sequence[str] = ("yellow", "green"),
     file_pattern: str = MONTHLY_FILE,
+    dedupe_keys: Sequence[str] | None = None,
 ) -> IntervalRun:
     """One dated run: ingest, stage, report, with each stage's checks after it.
 
@@ -189,7 +192,7 @@ def run_interval(
     run = IntervalRun(tables=tables)
     result = ingest(spark, files_root, tables, start, end, taxi_types, file_pattern)
     run.skipped_files = result.skipped_files
-    run.checks["staging"] = stage(spark, tables, payment_names, start, end)
+    run.checks["staging"] = stage(spark, tables, payment_names, start, end, dedupe_keys)
     run.checks["report"] = report(spark, read_staged(spark, tables), tables, start, end)
     for stage_name, rep in run.checks.items():
         for r in rep.rows:

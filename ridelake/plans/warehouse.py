@@ -126,7 +126,7 @@ def load_fact(spark: SparkSession, rows: DataFrame, fact_path: str, high_water:
     rewrites only the dates the batch touches.
     """
     if high_water:
-        rows = load_after_high_water(spark, rows, fact_path, "pickup_datetime")
+        rows = load_after_high_water(spark, rows, fact_path, "pickup_datetime", "pickup_date")
     rows = rows.withColumn("pickup_date", F.to_date("pickup_datetime"))
     merge_upsert(spark, rows, fact_path, ["trip_id"], "pickup_date", reject_duplicate_keys=False)
 

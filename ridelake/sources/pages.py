@@ -58,7 +58,7 @@ def loadable_pages(pages: DataFrame) -> DataFrame:
     meta = pages.select(
         "feed",
         "page_number",
-        (F.coalesce(F.size(F.from_json("body", RECORD_SCHEMA)), F.lit(0)) <= 0).alias("_empty"),
+        (F.coalesce(F.json_array_length("body"), F.lit(0)) <= 0).alias("_empty"),
     )
     numbers = meta.select("feed", "page_number").distinct()
     # First missing number: k is missing when k - 1 is present (or k = 1) and k is not.

@@ -78,13 +78,21 @@ def is_json_object(payload: F.Column) -> F.Column:
     return F.from_json(payload, T.MapType(T.StringType(), T.StringType())).isNotNull()
 
 
-def decode_messages(log: DataFrame, payload_col: str = "payload", id_col: str = "message_id") -> DataFrame:
+def decode_messages(log: DataFrame, payload_col: str = "payload", id_col: str = "message_id", strict: bool = False) -> DataFrame:
     """Typed trip rows of the messages whose payload is a JSON object.
 
     A missing field, a null or a value of the wrong type gives NULL in that
     column only; a bare NaN reads as NULL.  ``event_time`` is the pickup text
     parsed exactly as ``yyyy-MM-dd HH:mm:ss`` (zoned, for watermarks).
+    With ``strict`` a payload that is not a JSON object fails the job instead
+    of being skipped.
     """
+    if strict:
+        log = log.where(
+            F.when(is_json_object(F.col(payload_col)), F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit("undecodable message "), F.col(id_col).cast("string")))
+            )
+        )
     parsed = log.where(is_json_object(F.col(payload_col))).select(
         F.col(id_col).alias("message_id"), F.from_json(F.col(payload_col), MESSAGE_SCHEMA).alias("m")
     )

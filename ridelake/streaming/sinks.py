@@ -32,6 +32,8 @@ def keyed_upsert(target: str, keys: Sequence[str], date_col: str) -> Callable[[D
         # re-running the stateful aggregation for each read.
         rows = batch.withColumn("_date", F.to_date(F.col(date_col))).persist()
         try:
+            if rows.isEmpty():
+                return
             merge_upsert(batch.sparkSession, rows, target, list(keys), "_date", reject_duplicate_keys=False)
         finally:
             rows.unpersist()

@@ -160,3 +160,41 @@ def test_decode_sets_aside_non_objects(spark):
     assert decoded[4]["trip_distance"] is None
     assert decoded[5]["event_time"] is None and decoded[1]["event_time"] is not None
     assert sorted(r["message_id"] for r in quarantined_messages(log).collect()) == [2, 3]
+
+
+def test_lookup_joins_default_and_miss(spark):
+    from ridelake.operators.lookups import join_payment_description, join_payment_name
+
+    trips = spark.createDataFrame([(None,), (0,), (7,)], "payment_type int")
+    descriptions = spark.createDataFrame([(0, "Unknown"), (1, "Credit card")], "payment_type int, description string")
+    names = spark.createDataFrame([(0, "flex_fare"), (1, "credit_card")], "payment_type_id bigint, payment_type_name string")
+    coded = trips.select(F.coalesce("payment_type", F.lit(0)).alias("payment_type"))
+    got = sorted((r[0], r[1]) for r in join_payment_description(coded, descriptions).collect())
+    assert got == [(0, "Unknown"), (0, "Unknown"), (7, "Unknown")]
+    named = {r["payment_type"]: r["payment_type_name"] for r in join_payment_name(trips, names).collect()}
+    assert named == {None: None, 0: "flex_fare", 7: None}
+
+
+def test_zone_counts_drop_zones_without_trips(spark):
+    from ridelake.operators.lookups import join_zone_counts
+
+    zones = spark.createDataFrame([(1, "B", "Z1", "S"), (2, "B", "Z2", "S")], "LocationID int, Borough string, Zone string, service_zone string")
+    counts = spark.createDataFrame([(1, 5), (99, 3)], "PULocationID bigint, frequent_pickup bigint")
+    assert [r["LocationID"] for r in join_zone_counts(counts, zones).collect()] == [1]
+
+
+def test_strict_decoding_fails_on_bad_payload(spark):
+    import pytest
+
+    # A truncated payload made up for the test.
+    log = spark.createDataFrame([(1, '{"PULocationID": 5}'), (2, '{"PULoc')], "message_id bigint, payload string")
+    assert decode_messages(log).count() == 1
+    with pytest.raises(Exception):
+        decode_messages(log, strict=True).collect()
+
+
+def test_time_window_is_half_open(spark):
+    df = spark.createDataFrame(
+        [(datetime(2024, 1, 1),), (datetime(2024, 1, 2),)], "t timestamp_ntz"
+    )
+    assert A.filter_time_window(df, "t", "2024-01-01 00:00:00", "2024-01-02 00:00:00").count() == 1

@@ -113,3 +113,41 @@ def test_month_range_skips_missing_file_and_stops_before_end(spark, scratch):
     assert [os.path.basename(p) for p, _ in result.skipped_files] == ["yellow_tripdata_2024-02.parquet"]
     rows = result.rows.collect()
     assert len(rows) == 1 and rows[0]["payment_type"] is None and rows[0]["taxi_type"] == "yellow"
+
+
+def test_high_water_reads_newest_partition(spark, scratch):
+    path = _fresh(scratch) + "/t"
+    merge_upsert(spark, _rows(spark, [("a", datetime(2024, 1, 1, 9), 1), ("b", datetime(2024, 1, 5, 7), 2)]), path, ["k"], "d")
+    from ridelake.operators.tables import high_water_mark
+
+    assert high_water_mark(spark, path, "t", "d") == datetime(2024, 1, 5, 7)
+    assert high_water_mark(spark, path, "t") == datetime(2024, 1, 5, 7)
+
+
+def test_append_new_columns_keeps_old_rows(spark, scratch):
+    from ridelake.operators.tables import append_new_columns
+
+    path = _fresh(scratch) + "/t"
+    append_new_columns(spark.createDataFrame([(1,)], "a int"), path)
+    append_new_columns(spark.createDataFrame([(2, "x")], "a int, b string"), path)
+    got = sorted((r["a"], r["b"]) for r in read_table(spark, path, merge_schema=True).collect())
+    assert got == [(1, None), (2, "x")]
+
+
+def test_interval_staging_can_deduplicate(spark, scratch):
+    from ridelake.plans.interval import IntervalTables, ingest, read_staged, stage
+
+    base = _fresh(scratch)
+    raw = spark.createDataFrame(
+        [(datetime(2024, 1, 10), datetime(2024, 1, 10, 1), 5.0, 1, 1)] * 2,
+        "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, fare_amount double, payment_type bigint, passenger_count bigint",
+    )
+    raw.write.parquet(f"{base}/yellow_tripdata_2024-01.parquet")
+    names = spark.createDataFrame([(1, "credit_card")], "payment_type_id bigint, payment_type_name string")
+    tables = IntervalTables(f"{base}/tables")
+    start, end = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    ingest(spark, base, tables, start, end, ["yellow"])
+    report = stage(spark, tables, names, start, end)
+    assert read_staged(spark, tables).count() == 2 and not report.passed
+    report = stage(spark, tables, names, start, end, dedupe_keys=["pickup_datetime", "dropoff_datetime"])
+    assert read_staged(spark, tables).count() == 1 and report.passed
