@@ -495,3 +495,70 @@ def widened_fact(spark: SparkSession, root: str, year: int = 2024, fact_path: st
     carry = {"cbd_congestion_fee": "decimal(18,3)"}
     load_fact(spark, fact_rows_for_months(spark, root, year, [4, 5, 6], carry), fact_path, high_water=False)
     return read_fact(spark, fact_path, tuple(carry))
+
+
+def _fact_sql_for_months(months) -> str:
+    # The trip-fact SQL over only the given 2024 monthly files of both feeds.
+    files = {feed: ", ".join(f"'{f}'" for f in monthly_source_files(feed, 2024, months)) for feed in ("green", "yellow")}
+    return TRIP_FACT_SQL.replace(
+        "FROM green_trips\n", f"FROM (SELECT * FROM green_trips WHERE source_file IN ({files['green']})) green_trips\n"
+    ).replace(
+        "FROM yellow_trips\n", f"FROM (SELECT * FROM yellow_trips WHERE source_file IN ({files['yellow']})) yellow_trips\n"
+    )
+
+
+def _incremental_fact_sql(months) -> str:
+    # Each run loads its rows above the running high-water mark (all rows
+    # while the mark is NULL); the latest run's row wins per trip_id.
+    parts, marks = [], []
+    for i, m in enumerate(months, start=1):
+        prior = " UNION ALL ".join(f"SELECT pickup_datetime FROM loaded_{j}" for j in range(1, i))
+        mark = f"(SELECT MAX(pickup_datetime) FROM ({prior}) p)" if prior else "NULL"
+        parts.append(
+            f"loaded_{i} AS (SELECT *, {i} AS run FROM ({_fact_sql_for_months([m])}) r "
+            f"WHERE {mark} IS NULL OR pickup_datetime > {mark})"
+        )
+    union = " UNION ALL ".join(f"SELECT * FROM loaded_{i}" for i in range(1, len(months) + 1))
+    return (
+        "WITH " + ",\n".join(parts) + f"""
+SELECT * EXCLUDE (run, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY run DESC) AS rn FROM ({union}) u
+) x WHERE rn = 1
+"""
+    )
+
+
+INCREMENTAL_FACT_SQL = _incremental_fact_sql(range(1, 7))
+
+WAREHOUSE_QUALITY_REPORT_SQL = f"""
+WITH sg AS ({STAGED_GREEN_SQL}), sy AS ({STAGED_YELLOW_SQL}), it AS ({CLEANED_TRIPS_SQL}),
+ft AS ({TRIP_FACT_SQL}), mr AS ({MONTHLY_ZONE_REVENUE_SQL}),
+dz AS ({ZONE_DIMENSION_SQL}), dv AS ({VENDOR_DIMENSION_SQL}), checks AS (
+  SELECT 1 AS o, 'stg_green_tripdata' AS table_name, 'not_null' AS check_name, 'vendor_id' AS column_name, COUNT(*) FILTER (WHERE vendor_id IS NULL) AS failures FROM sg
+  UNION ALL SELECT 2, 'stg_green_tripdata', 'not_null', 'pickup_datetime', COUNT(*) FILTER (WHERE pickup_datetime IS NULL) FROM sg
+  UNION ALL SELECT 3, 'stg_yellow_tripdata', 'not_null', 'vendor_id', COUNT(*) FILTER (WHERE vendor_id IS NULL) FROM sy
+  UNION ALL SELECT 4, 'stg_yellow_tripdata', 'not_null', 'pickup_datetime', COUNT(*) FILTER (WHERE pickup_datetime IS NULL) FROM sy
+  UNION ALL SELECT 5, 'int_trips', 'unique', 'trip_id', COUNT(*) FROM (SELECT trip_id FROM it WHERE trip_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1) d
+  UNION ALL SELECT 6, 'int_trips', 'not_null', 'trip_id', COUNT(*) FILTER (WHERE trip_id IS NULL) FROM it
+  UNION ALL SELECT 7, 'int_trips', 'not_null', 'vendor_id', COUNT(*) FILTER (WHERE vendor_id IS NULL) FROM it
+  UNION ALL SELECT 8, 'int_trips', 'not_null', 'service_type', COUNT(*) FILTER (WHERE service_type IS NULL) FROM it
+  UNION ALL SELECT 9, 'int_trips', 'not_null', 'pickup_datetime', COUNT(*) FILTER (WHERE pickup_datetime IS NULL) FROM it
+  UNION ALL SELECT 10, 'int_trips', 'not_null', 'total_amount', COUNT(*) FILTER (WHERE total_amount IS NULL) FROM it
+  UNION ALL SELECT 11, 'int_trips', 'accepted_values', 'service_type', COUNT(DISTINCT service_type) FILTER (WHERE service_type NOT IN ('Green', 'Yellow')) FROM it
+  UNION ALL SELECT 12, 'dim_zones', 'unique', 'location_id', COUNT(*) FROM (SELECT location_id FROM dz WHERE location_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1) d
+  UNION ALL SELECT 13, 'dim_zones', 'not_null', 'location_id', COUNT(*) FILTER (WHERE location_id IS NULL) FROM dz
+  UNION ALL SELECT 14, 'dim_vendors', 'unique', 'vendor_id', COUNT(*) FROM (SELECT vendor_id FROM dv WHERE vendor_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1) d
+  UNION ALL SELECT 15, 'dim_vendors', 'not_null', 'vendor_id', COUNT(*) FILTER (WHERE vendor_id IS NULL) FROM dv
+  UNION ALL SELECT 16, 'fct_trips', 'accepted_values', 'payment_type', COUNT(DISTINCT payment_type) FILTER (WHERE payment_type NOT IN (1, 2, 3, 4, 5)) FROM ft
+  UNION ALL SELECT 17, 'fct_monthly_zone_revenue', 'unique_combination', 'pickup_zone,revenue_month,service_type', COUNT(*) FROM (SELECT 1 FROM mr GROUP BY pickup_zone, revenue_month, service_type HAVING COUNT(*) > 1) d
+  UNION ALL SELECT 18, 'fct_monthly_zone_revenue', 'not_null', 'pickup_zone', COUNT(*) FILTER (WHERE pickup_zone IS NULL) FROM mr
+  UNION ALL SELECT 19, 'fct_monthly_zone_revenue', 'not_null', 'revenue_month', COUNT(*) FILTER (WHERE revenue_month IS NULL) FROM mr
+  UNION ALL SELECT 20, 'fct_monthly_zone_revenue', 'not_null', 'service_type', COUNT(*) FILTER (WHERE service_type IS NULL) FROM mr
+  UNION ALL SELECT 21, 'fct_monthly_zone_revenue', 'not_null', 'revenue_monthly_total_amount', COUNT(*) FILTER (WHERE revenue_monthly_total_amount IS NULL) FROM mr
+  UNION ALL SELECT 22, 'fct_monthly_zone_revenue', 'not_null', 'total_monthly_trips', COUNT(*) FILTER (WHERE total_monthly_trips IS NULL) FROM mr
+  UNION ALL SELECT 23, 'fct_monthly_zone_revenue', 'accepted_values', 'service_type', COUNT(DISTINCT service_type) FILTER (WHERE service_type NOT IN ('Green', 'Yellow')) FROM mr
+  UNION ALL SELECT 24, 'payment_type_lookup', 'unique', 'payment_type', COUNT(*) FROM (SELECT payment_type FROM payment_types WHERE payment_type IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1) d
+  UNION ALL SELECT 25, 'payment_type_lookup', 'not_null', 'payment_type', COUNT(*) FILTER (WHERE payment_type IS NULL) FROM payment_types
+)
+SELECT table_name, check_name, column_name, failures, failures = 0 AS passed FROM checks
+"""
