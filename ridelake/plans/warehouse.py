@@ -562,3 +562,58 @@ dz AS ({ZONE_DIMENSION_SQL}), dv AS ({VENDOR_DIMENSION_SQL}), checks AS (
 )
 SELECT table_name, check_name, column_name, failures, failures = 0 AS passed FROM checks
 """
+
+
+def _widened_fact_sql() -> str:
+    # Run 1: the fact over January-March.  Run 2: the fact over April-June,
+    # each row carrying the cbd_congestion_fee of its source row (among exact
+    # duplicates the smallest non-NULL fee, as deduplication orders them).
+    files = {feed: ", ".join(f"'{f}'" for f in monthly_source_files(feed, 2024, [4, 5, 6])) for feed in ("green", "yellow")}
+    cols = [
+        "vendor_id", "service_type", "rate_code_id", "pickup_location_id", "dropoff_location_id",
+        "pickup_datetime", "dropoff_datetime", "store_and_fwd_flag", "passenger_count", "trip_distance",
+        "trip_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
+        "improvement_surcharge", "total_amount", "payment_type",
+    ]
+    match = " AND ".join(f"s.{c} IS NOT DISTINCT FROM f.{c}" for c in cols)
+    return f"""
+WITH run1 AS ({_fact_sql_for_months([1, 2, 3])}),
+run2 AS ({_fact_sql_for_months([4, 5, 6])}),
+src AS (
+  SELECT 'Green' AS service_type, vendor_id, rate_code_id, pickup_location_id, dropoff_location_id,
+         pickup_datetime, dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, trip_type,
+         fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge,
+         total_amount, coalesce(payment_type, 0) AS payment_type, cbd_congestion_fee
+  FROM (
+    SELECT CAST(VendorID AS INTEGER) AS vendor_id, TRY_CAST(RatecodeID AS INTEGER) AS rate_code_id,
+           CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
+           lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime, store_and_fwd_flag,
+           CAST(passenger_count AS INTEGER) AS passenger_count, CAST(trip_distance AS DECIMAL(18,3)) AS trip_distance,
+           TRY_CAST(trip_type AS INTEGER) AS trip_type, CAST(fare_amount AS DECIMAL(18,3)) AS fare_amount,
+           CAST(extra AS DECIMAL(18,3)) AS extra, CAST(mta_tax AS DECIMAL(18,3)) AS mta_tax,
+           CAST(tip_amount AS DECIMAL(18,3)) AS tip_amount, CAST(tolls_amount AS DECIMAL(18,3)) AS tolls_amount,
+           CAST(ehail_fee AS DECIMAL(18,3)) AS ehail_fee, CAST(improvement_surcharge AS DECIMAL(18,3)) AS improvement_surcharge,
+           CAST(total_amount AS DECIMAL(18,3)) AS total_amount, CAST(payment_type AS INTEGER) AS payment_type,
+           CAST(cbd_congestion_fee AS DECIMAL(18,3)) AS cbd_congestion_fee
+    FROM green_trips WHERE VendorID IS NOT NULL AND source_file IN ({files['green']})) g
+  UNION ALL
+  SELECT 'Yellow', CAST(VendorID AS INTEGER), TRY_CAST(RatecodeID AS INTEGER), CAST(PULocationID AS INTEGER),
+         CAST(DOLocationID AS INTEGER), tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag,
+         CAST(passenger_count AS INTEGER), CAST(trip_distance AS DECIMAL(18,3)), CAST(1 AS INTEGER),
+         CAST(fare_amount AS DECIMAL(18,3)), CAST(extra AS DECIMAL(18,3)), CAST(mta_tax AS DECIMAL(18,3)),
+         CAST(tip_amount AS DECIMAL(18,3)), CAST(tolls_amount AS DECIMAL(18,3)), CAST(0 AS DECIMAL(18,3)),
+         CAST(improvement_surcharge AS DECIMAL(18,3)), CAST(total_amount AS DECIMAL(18,3)),
+         coalesce(CAST(payment_type AS INTEGER), 0), CAST(cbd_congestion_fee AS DECIMAL(18,3))
+  FROM yellow_trips WHERE VendorID IS NOT NULL AND source_file IN ({files['yellow']})
+),
+run2_fee AS (
+  SELECT f.*, (SELECT MIN(s.cbd_congestion_fee) FROM src s WHERE {match}) AS cbd_congestion_fee
+  FROM run2 f
+)
+SELECT *, CAST(NULL AS DECIMAL(18,3)) AS cbd_congestion_fee FROM run1 WHERE trip_id NOT IN (SELECT trip_id FROM run2)
+UNION ALL
+SELECT * FROM run2_fee
+"""
+
+
+WIDENED_FACT_SQL = _widened_fact_sql()
