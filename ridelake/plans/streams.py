@@ -74,6 +74,9 @@ def run_hourly_tips(spark: SparkSession, source: LogSource, target: str, checkpo
 def run_sessions(spark: SparkSession, source: LogSource, target: str, checkpoint: str, until_drained: bool = True):
     """Per-location sessions, written once closed by the watermark and upserted by (PULocationID, window_start)."""
     configure(spark)
+    # Merge sessions inside each input partition before the shuffle, so a
+    # pickup zone with a large share of trips sends few rows to its state task.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     sessions = session_trip_counts(watermarked_events(decode_messages(source.stream(spark))))
     return run_stream(sessions, keyed_upsert(target, ["PULocationID", "window_start"], "window_start"), checkpoint, "append", until_drained)
 

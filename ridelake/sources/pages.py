@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelake.operators.lookups import bounded_broadcast
+
 RECORD_SCHEMA = T.ArrayType(
     T.StructType(
         [
@@ -68,7 +70,9 @@ def loadable_pages(pages: DataFrame) -> DataFrame:
     missing = candidates.join(numbers, ["feed", "page_number"], "left_anti")
     empty = meta.where("_empty").select("feed", "page_number")
     stops = missing.unionByName(empty).groupBy("feed").agg(F.min("page_number").alias("_stop"))
-    kept = pages.join(stops, "feed", "left")
+    # One row per feed: broadcast it (after a size check) so the page bodies
+    # never shuffle by feed, where one large feed would land in one task.
+    kept = pages.join(bounded_broadcast(stops), "feed", "left")
     return kept.where(
         (F.col("page_number") >= 1) & (F.col("_stop").isNull() | (F.col("page_number") < F.col("_stop")))
     ).drop("_stop")
