@@ -107,6 +107,10 @@ def overwrite_partitions(
     ``rows`` may read from the table itself; it is staged before the table
     is changed.
     """
+    if not partition_dirs(spark, path, partition_col):
+        # A new table: nothing to preserve, so the rows go straight in.
+        replace_table(rows, path, [partition_col])
+        return
     staging = new_workspace(spark, "staging")
     # Rebalancing by partition keeps one date's rows in few files, and lets
     # adaptive execution split a date that holds a large share of the rows.
@@ -175,6 +179,10 @@ def merge_upsert(
     Columns new in ``batch`` are added to the table; older rows read them as
     NULL.  A batch that repeats a key is rejected before anything is written.
     """
+    if not reject_duplicate_keys and not partition_dirs(spark, path, partition_col):
+        # A new table and a batch trusted to be unique: write it straight in.
+        replace_table(batch, path, [partition_col])
+        return
     staging = new_workspace(spark, "merge-batch")
     batch.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     try:
