@@ -9,6 +9,7 @@ is drained and return the result table.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ from ridelake.streaming.windows import (
     watermarked_events,
 )
 
+log = logging.getLogger("ridelake.streams")
+
 TUMBLING_COLUMNS = ["window_start", "PULocationID", "num_trips", "total_tips_amount"]
 HOURLY_COLUMNS = ["window_start", "window_end", "total_tip_amount"]
 SESSION_COLUMNS = ["PULocationID", "window_start", "window_end", "num_trips"]
@@ -174,7 +177,8 @@ def long_trip_count_table(spark: SparkSession, root: str) -> DataFrame:
     """Drain the log and count trips longer than five miles."""
     configure(spark)
     base = new_workspace(spark, "stream-long")
-    count_long_trips(spark, landed_log(root), f"{base}/result", f"{base}/checkpoint")
+    counted = count_long_trips(spark, landed_log(root), f"{base}/result", f"{base}/checkpoint")
+    log.info("long trips: %s; undecodable messages skipped: %s", counted.long_trips, counted.undecodable)
     return read_table(spark, f"{base}/result").select("long_trips")
 
 

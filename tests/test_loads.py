@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +151,35 @@ def test_interval_staging_can_deduplicate(spark, scratch):
     assert read_staged(spark, tables).count() == 2 and not report.passed
     report = stage(spark, tables, names, start, end, dedupe_keys=["pickup_datetime", "dropoff_datetime"])
     assert read_staged(spark, tables).count() == 1 and report.passed
+
+
+def test_external_table_sees_added_files_after_refresh(spark, scratch):
+    from ridelake.sources.files import external_table, refresh_external_table
+
+    base = _fresh(scratch) + "/files"
+    spark.createDataFrame([(1, "m1")], "PULocationID bigint, source_file string").write.partitionBy("source_file").parquet(base)
+    table = external_table(spark, "trips_external_test", base)
+    assert table.count() == 1
+    spark.createDataFrame([(2, "m2"), (3, "m2")], "PULocationID bigint, source_file string").write.mode("append").partitionBy("source_file").parquet(base)
+    refresh_external_table(spark, "trips_external_test")
+    assert spark.table("trips_external_test").count() == 3
+
+
+def test_partitioned_layout_orders_vendors_within_files(spark, scratch):
+    from ridelake.operators.layout import write_partitioned_clustered
+
+    path = _fresh(scratch) + "/by_date"
+    rows = [(datetime(2024, 1, 1 + i % 3, i % 24), (i * 7) % 5 if i % 11 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, VendorID bigint")
+    write_partitioned_clustered(df, path, "t", ["VendorID"], "d")
+    import pyarrow.parquet as pq
+
+    from ridelake.sources.files import list_files
+
+    files = list_files(spark, path, ".parquet")
+    assert files
+    for f in files:
+        vendors = pq.read_table(f.replace("file:", ""), columns=["VendorID"]).column(0).to_pylist()
+        keyed = [(-1 if v is None else v) for v in vendors]
+        assert keyed == sorted(keyed), f
+    assert read_table(spark, path).count() == 300

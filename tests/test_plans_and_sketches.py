@@ -61,3 +61,18 @@ def test_fare_quantiles_within_rank_error(spark):
         below = fares.where(F.col("fare_amount") < r["fare"]).count() / total
         at_or_below = fares.where(F.col("fare_amount") <= r["fare"]).count() / total
         assert below <= r["q"] + 0.01 and at_or_below >= r["q"] - 0.01
+
+
+def test_page_bodies_are_not_shuffled(spark):
+    from ridelake.plans import pages
+
+    plan = _plan(pages.page_trips(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan
+
+
+def test_monthly_revenue_plan_shape(spark):
+    from ridelake.plans import warehouse
+
+    plan = _plan(warehouse.monthly_revenue_rows(spark, data_dir("sf0.001")))
+    assert plan.count("BroadcastHashJoin") == 3
+    assert "WindowGroupLimit" in plan and "partial_sum" in plan
