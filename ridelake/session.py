@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,8 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that write tables or checkpoint lineage put their output below it, so
-    every executor sees the same files.  A missing setting is an error rather
-    than a silent fall-back to a machine-local folder.
+    every executor sees the same files.  Only a local-mode session, where the
+    one machine's disk is shared by definition, gets a fresh folder when the
+    setting is missing; on a cluster a missing setting is an error.
     """
     folder = None
     try:
@@ -37,9 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridelake-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
