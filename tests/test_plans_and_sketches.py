@@ -76,3 +76,10 @@ def test_monthly_revenue_plan_shape(spark):
     plan = _plan(warehouse.monthly_revenue_rows(spark, data_dir("sf0.001")))
     assert plan.count("BroadcastHashJoin") == 3
     assert "WindowGroupLimit" in plan and "partial_sum" in plan
+
+
+def test_partitioned_layout_reads_fewer_bytes_for_same_rows(spark):
+    rows = {r["layout"]: r for r in files.dropoff_scan_sizes(spark, data_dir("sf0.01")).collect()}
+    raw, parted = rows["unpartitioned"], rows["partitioned_by_dropoff_date"]
+    assert raw["rows_matched"] == parted["rows_matched"] > 0
+    assert parted["files_read"] >= 1 and parted["bytes_read"] < raw["bytes_read"]
