@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.operators.lookups import bounded_broadcast
+from ridelake.session import shared_folder
 
 RECORD_SCHEMA = T.ArrayType(
     T.StructType(
@@ -70,8 +71,12 @@ def loadable_pages(pages: DataFrame) -> DataFrame:
     missing = candidates.join(numbers, ["feed", "page_number"], "left_anti")
     empty = meta.where("_empty").select("feed", "page_number")
     stops = missing.unionByName(empty).groupBy("feed").agg(F.min("page_number").alias("_stop"))
-    # One row per feed: broadcast it (after a size check) so the page bodies
+    # Finding the stops reads every body once; checkpointing them (in the
+    # shared checkpoint folder) keeps the size check and the join from reading
+    # the bodies again.  One row per feed: broadcast it so the page bodies
     # never shuffle by feed, where one large feed would land in one task.
+    shared_folder(pages.sparkSession)
+    stops = stops.checkpoint(eager=True)
     kept = pages.join(bounded_broadcast(stops), "feed", "left")
     return kept.where(
         (F.col("page_number") >= 1) & (F.col("_stop").isNull() | (F.col("page_number") < F.col("_stop")))
