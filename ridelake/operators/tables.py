@@ -55,6 +55,8 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add ``df``'s rows; running it twice adds them twice."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
