@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.tables import read_table
-from ridelake.plans.catalog import read_input
+from ridelake.plans.catalog import read_input, table_path
 from ridelake.session import configure, new_workspace
 from ridelake.streaming.messages import (
     DECODED_COLUMNS,
@@ -55,9 +55,18 @@ class LogSource:
         return read_message_log(spark, "parquet", self.folder, self.file_glob, max_files_per_trigger=self.max_files_per_trigger)
 
 
-def landed_log(root: str) -> LogSource:
-    """The message log table below ``root``, read as a stream."""
-    return LogSource(root.rstrip("/"), "ride_messages.parquet")
+def landed_log(spark: SparkSession, root: str, name: str = "ride_messages") -> LogSource:
+    """The message log table below ``root``, read as a stream.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as one file is picked out of ``root`` by its name.
+    """
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory():
+        return LogSource(path)
+    return LogSource(root.rstrip("/"), path.rsplit("/", 1)[-1])
 
 
 def run_tumbling_counts(spark: SparkSession, source: LogSource, target: str, checkpoint: str, until_drained: bool = True):
@@ -92,21 +101,21 @@ def _workspace(spark: SparkSession, name: str) -> tuple[str, str]:
 def tumbling_trip_count_table(spark: SparkSession, root: str) -> DataFrame:
     """Drain the log through the five-minute window job; return its result table."""
     target, ckpt = _workspace(spark, "stream-tumbling")
-    run_tumbling_counts(spark, landed_log(root), target, ckpt)
+    run_tumbling_counts(spark, landed_log(spark, root), target, ckpt)
     return read_result(spark, target, TUMBLING_COLUMNS)
 
 
 def hourly_tip_table(spark: SparkSession, root: str) -> DataFrame:
     """Drain the log through the hourly tip job; return its result table."""
     target, ckpt = _workspace(spark, "stream-hourly")
-    run_hourly_tips(spark, landed_log(root), target, ckpt)
+    run_hourly_tips(spark, landed_log(spark, root), target, ckpt)
     return read_result(spark, target, HOURLY_COLUMNS)
 
 
 def session_table(spark: SparkSession, root: str) -> DataFrame:
     """Drain the log through the session job; return its result table (closed sessions)."""
     target, ckpt = _workspace(spark, "stream-sessions")
-    run_sessions(spark, landed_log(root), target, ckpt)
+    run_sessions(spark, landed_log(spark, root), target, ckpt)
     return read_result(spark, target, SESSION_COLUMNS)
 
 
@@ -143,7 +152,7 @@ def decoded_message_table(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     base = new_workspace(spark, "stream-decode")
     sink = batch_overwrite({f"{base}/decoded": decode_messages, f"{base}/quarantine": quarantined_messages})
-    run_stream(landed_log(root).stream(spark), sink, f"{base}/checkpoint", "append")
+    run_stream(landed_log(spark, root).stream(spark), sink, f"{base}/checkpoint", "append")
     decoded = read_table(spark, f"{base}/decoded").select(*DECODED_COLUMNS)
     return decoded.withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
 
@@ -177,7 +186,7 @@ def long_trip_count_table(spark: SparkSession, root: str) -> DataFrame:
     """Drain the log and count trips longer than five miles."""
     configure(spark)
     base = new_workspace(spark, "stream-long")
-    counted = count_long_trips(spark, landed_log(root), f"{base}/result", f"{base}/checkpoint")
+    counted = count_long_trips(spark, landed_log(spark, root), f"{base}/result", f"{base}/checkpoint")
     log.info("long trips: %s; undecodable messages skipped: %s", counted.long_trips, counted.undecodable)
     return read_table(spark, f"{base}/result").select("long_trips")
 

@@ -183,3 +183,14 @@ def test_partitioned_layout_orders_vendors_within_files(spark, scratch):
         keyed = [(-1 if v is None else v) for v in vendors]
         assert keyed == sorted(keyed), f
     assert read_table(spark, path).count() == 300
+
+
+def test_stream_reads_log_stored_as_file_or_folder(spark, scratch):
+    from ridelake.plans import streams
+    from tests.conftest import data_dir
+
+    root = _fresh(scratch)
+    spark.read.parquet(f"{data_dir('sf0.001')}/ride_messages.parquet").repartition(3).write.parquet(f"{root}/ride_messages.parquet")
+    as_file = streams.long_trip_count_table(spark, data_dir("sf0.001")).first()[0]
+    as_folder = streams.long_trip_count_table(spark, root).first()[0]
+    assert as_file == as_folder
