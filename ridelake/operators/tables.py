@@ -1,14 +1,16 @@
 """Load strategies for Parquet tables: replace, append, merge, high-water,
 time-window replace and delete-insert.
 
-Plain Parquet has no ``MERGE``; partial rewrites are done per partition.  The
-rows of every touched partition are first computed once and written to a
-staging folder below the shared folder (which also cuts their lineage), then
-moved into the table with Spark's dynamic partition overwrite, which replaces
-exactly the partitions that receive rows.  A touched partition left with no
-rows is overwritten with an empty file.  These loads assume one writer per
-table and are not atomic across partitions: a failed load is repaired by
-running it again, since every strategy here is idempotent.
+Plain Parquet has no ``MERGE``; partial rewrites are done per partition.
+Merges stage the batch once below the shared folder, list the partitions it
+touches, read only those partitions of the table and replace them with one
+dynamic-partition-overwrite write.  Window replaces and delete-inserts stage
+the rows of every touched partition (which also cuts their lineage) and move
+them in the same way; a touched partition left with no rows is overwritten
+with an empty file.  A table that does not exist yet is written directly.
+These loads assume one writer per table and are not atomic across
+partitions: a failed load is repaired by running it again, since every
+strategy here is idempotent.
 """
 
 from __future__ import annotations
