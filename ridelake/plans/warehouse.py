@@ -132,8 +132,12 @@ def load_fact(spark: SparkSession, rows: DataFrame, fact_path: str, high_water:
 
 
 def read_fact(spark: SparkSession, fact_path: str, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """The fact table read back with its columns in fact order."""
-    return read_table(spark, fact_path, merge_schema=True).select(*FACT_COLUMNS, *extra_columns)
+    """The fact table read back with its columns in fact order.
+
+    Every file holds the 27 fact columns, so only a read that asks for added
+    columns merges the schemas of all files.
+    """
+    return read_table(spark, fact_path, merge_schema=bool(extra_columns)).select(*FACT_COLUMNS, *extra_columns)
 
 
 def build_trip_fact(spark: SparkSession, root: str) -> DataFrame:
