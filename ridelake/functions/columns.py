@@ -8,8 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that stands for a NULL part when a surrogate key is built, so that keys
-# such as (1, NULL, 2) and (1, 2, NULL) hash differently.  It must equal the
-# text used by the warehouse's original key macro for trip ids to agree.
+# such as (1, NULL, 2) and (1, 2, NULL) hash differently.  Trip ids built
+# elsewhere with the same convention agree with ours only if this text is the
+# same.
 NULL_KEY_TEXT = "_dbt_utils_surrogate_key_null_"
 
 
