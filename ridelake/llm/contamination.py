@@ -120,31 +120,24 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     lookups = work.save(_lookups(items, docs, window))
     terms = lookups.select(F.explode(F.array("rare", "next")).alias("term")).distinct()
     postings = work.save(token_postings(docs, terms))
-    found = (
+    found = work.save(
         phrase_matches(postings, lookups).distinct()
         .join(items, "phrase")
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "words", "items")).alias("found"))
     )
-    words = _exact_words(F.col("text"))
-    checked = F.transform("found", lambda f: F.struct(_hits(F.col("words"), f, window).alias("hits"), f["items"].alias("items")))
-    met = (
-        docs.join(found, "doc_id").select("doc_id", "found", words.alias("words"))
-        .select("doc_id", F.filter(checked, lambda c: F.size(c["hits"]) > 0).alias("met"))
-        .where(F.size("met") > 0)
+    lower = F.transform("words", lambda word: F.translate(word, _UPPER, _LOWER))
+    checked = F.transform("found", lambda f: F.struct(_hits(F.col("lower"), f, window).alias("hits"), f["items"].alias("items")))
+    none = F.array()
+    return (
+        docs.join(found, "doc_id", "left")
+        .select("doc_id", "found", split_words(F.col("text")).alias("words"))
+        .select("doc_id", "found", F.coalesce(F.size("words"), F.lit(0)).alias("n_words"), F.when(F.col("found").isNotNull(), lower).alias("lower"))
+        .withColumn("met", F.filter(checked, lambda c: F.size(c["hits"]) > 0))
         .select(
-            "doc_id",
-            F.array_sort(F.array_distinct(F.flatten(F.col("met.hits")))).alias("hits"),
-            F.array_sort(F.array_distinct(F.flatten(F.col("met.items")))).alias("items"),
+            "doc_id", "n_words",
+            F.coalesce(F.array_sort(F.array_distinct(F.flatten("met.hits"))), none.cast("array<int>")).alias("hits"),
+            F.coalesce(F.array_sort(F.array_distinct(F.flatten("met.items"))), none.cast("array<string>")).alias("items"),
         )
-        .dropDuplicates(["doc_id"])
-    )
-    none = F.array()
-    return docs.select("doc_id", F.coalesce(F.size(split_words(F.col("text"))), F.lit(0)).alias("n_words")).join(
-        met, "doc_id", "left"
-    ).select(
-        "doc_id", "n_words",
-        F.coalesce("hits", none.cast("array<int>")).alias("hits"),
-        F.coalesce("items", none.cast("array<string>")).alias("items"),
     )
 
 

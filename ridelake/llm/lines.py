@@ -3,8 +3,8 @@
 Equal lines meet by their hash.  For near-equal ones every line is entered under
 the hashes of the line without one word each, its deletion neighbourhood; lines
 one word apart share such an entry.  Two lines one word apart also share their
-first or their second half, so only lines that share a half with another are
-entered, and long unique text costs no more than two hashes.
+first or their last words, nearly half of the line, so only lines that share
+such an end with another are entered, and unique text costs two hashes a line.
 """
 
 from __future__ import annotations
@@ -18,14 +18,22 @@ from ridelake.llm.workspace import Workspace
 LEAST_WORDS = 8
 
 
-def _halves(words: Column, length: Column) -> list[Column]:
-    """Hashes of the two halves that a line of ``length`` words, or one longer by a word, is cut into."""
-    first = F.floor(length / 2).cast("int")
-    rest = length - first
-    return [
-        F.xxhash64(F.lit("first"), length, F.slice(words, F.lit(1), first)),
-        F.xxhash64(F.lit("second"), length, F.slice(words, F.size(words) - rest + 1, rest)),
-    ]
+def _ends(line: Column, length: Column) -> Column:
+    """Hashes of the first and the last words of a line of ``length`` words, nearly half of it each.
+
+    Where one word differs, one of the two ends is equal.  Their size changes
+    with every eighth word of ``length``; such a line also gets the ends of a
+    line shorter by a word.
+    """
+
+    def pair(size: Column) -> list[Column]:
+        return [
+            F.xxhash64(F.lit("first"), size, F.call_function("substring_index", line, F.lit(" "), size)),
+            F.xxhash64(F.lit("last"), size, F.call_function("substring_index", line, F.lit(" "), -size)),
+        ]
+
+    size = (F.floor(length / 8) * 4).cast("int")
+    return F.when((length % 8 == 0) & (length > 8), F.array(*pair(size), *pair(size - 4))).otherwise(F.array(*pair(size)))
 
 
 def _text_lines(docs: DataFrame) -> DataFrame:
@@ -39,39 +47,56 @@ def _without(words: Column, position: Column) -> Column:
 
 def _near_repeats(firsts: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
     """Those of ``firsts`` that are one word away from an earlier one."""
-    halves = firsts.where(F.col("halves").isNotNull()).select("doc_id", "line_no", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
-    candidates = halves.join(shared, "half").select("doc_id", "line_no").distinct()
+    ends = firsts.select("doc_id", "line_no", F.posexplode("ends").alias("part", "end"))
+    shared = work.save(ends.groupBy("end").agg(F.count("*").alias("lines")).where("lines > 1").select("end"))
+    candidates = work.save(
+        ends.join(shared, "end").groupBy("doc_id", "line_no")
+        .agg(F.max(F.col("part") % 2 == 0).alias("first"), F.max(F.col("part") % 2 == 1).alias("last"))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "first", "last")).alias("chosen"))
+    )
     lines = work.save(
-        _text_lines(docs).dropDuplicates(["doc_id", "line_no"]).join(candidates, ["doc_id", "line_no"])
-        .select(F.struct("doc_id", "line_no").alias("place"), F.split("line", " ").alias("words"))
+        docs.join(candidates, "doc_id").dropDuplicates(["doc_id"])
+        .select("doc_id", "chosen", F.split("text", "\n").alias("lines"))
+        .select("doc_id", "lines", F.inline("chosen"))
+        .select(
+            F.struct("doc_id", "line_no").alias("place"), "first", "last",
+            F.split(F.get("lines", "line_no"), " ").alias("words"),
+        )
     )
 
     here = Window.partitionBy("place").orderBy("position")
-    everything = Window.partitionBy("place")
-    word = lines.select("place", F.size("words").alias("length"), F.posexplode("words").alias("position", "word")).select(
-        "place", "length", "position",
-        F.xxhash64("word", "position").alias("kept"),
-        F.xxhash64("word", F.col("position") - 1).alias("moved"),
-    )
-    before = F.coalesce(F.bit_xor("kept").over(here.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    after = F.coalesce(F.bit_xor("moved").over(here.rowsBetween(1, Window.unboundedFollowing)), F.lit(0))
-    missing = word.select(
-        "place", "length", "position",
-        before.bitwiseXOR(after).alias("hash"),
-        F.bit_xor("kept").over(everything).alias("whole"),
+    line = here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = here.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # the hash of a line combines those of its words with their places; without a word, later ones move up by one
+    missing = (
+        lines.select("place", "first", "last", F.size("words").alias("length"), F.posexplode("words").alias("position", "word"))
+        .select(
+            "place", "first", "last", "length", "position",
+            F.xxhash64("word", "position").alias("kept"),
+            F.xxhash64("word", F.col("position") - 1).alias("moved"),
+        )
+        .withColumns({
+            "whole": F.bit_xor("kept").over(line), "all_moved": F.bit_xor("moved").over(line),
+            "kept_so_far": F.bit_xor("kept").over(so_far), "moved_so_far": F.bit_xor("moved").over(so_far),
+        })
+        .withColumn("hash", F.expr("kept_so_far ^ kept ^ all_moved ^ moved_so_far"))
     )
-    entries = missing.select(
-        "place",
-        F.explode(
-            F.array(
-                F.struct(F.xxhash64("length", "position", "hash").alias("key"), F.lit("changed").alias("role"), "position"),
-                F.struct(F.xxhash64(F.col("length") - 1, "hash").alias("key"), F.lit("longer").alias("role"), "position"),
-            )
-        ).alias("entry"),
-    ).select("place", "entry.*").unionByName(
-        missing.where("position = 0").select(
-            "place", F.xxhash64("length", "whole").alias("key"), F.lit("whole").alias("role"), F.lit(-1).alias("position")
+    entry = lambda role, position, *parts: F.struct(F.xxhash64(*parts).alias("key"), F.lit(role).alias("role"), position.alias("position"))
+    position, length = F.col("position"), F.col("length")
+    # the word that differs lies outside the end that is shared, which may be that of a line shorter by a word
+    end = F.floor((length - 1) / 8) * 4
+    without = F.array(entry("changed", position, length, position, "hash"), entry("longer", position, length - 1, "hash"))
+    whole = F.array(entry("whole", F.lit(-1), length, "whole"))
+    entries = work.save(
+        missing.select(
+            "place",
+            F.inline(
+                F.concat(
+                    F.when((F.col("first") & (position >= end)) | (F.col("last") & (position < length - end)), without)
+                    .otherwise(F.slice(without, 1, 0)),
+                    F.when(position == 0, whole).otherwise(F.slice(whole, 1, 0)),
+                )
+            ),
         )
     )
     earliest = entries.groupBy("key", "role").agg(F.min(F.struct("place", "position")).alias("earlier"))
@@ -106,34 +131,37 @@ def dedupe_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     work = Workspace(docs.sparkSession, "lines")
-    words = F.split("line", " ")
-    length = F.size(words)
+    # counting spaces is much cheaper than cutting every line of the corpus into words
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     firsts = work.save(
         _text_lines(docs)
         .select(
-            "doc_id", "line_no",
+            "doc_id", "line_no", "line", (spaces + 1).alias("length"),
             F.xxhash64("line").alias("same"), F.xxhash64(F.lit(1), "line").alias("same2"),
-            F.when(length >= least_words, F.array(*_halves(words, length), *_halves(words, length - 1))).alias("halves"),
         )
+        .withColumn("ends", F.when(F.col("length") >= least_words, _ends(F.col("line"), F.col("length"))))
         .groupBy("same", "same2")
-        .agg(F.min(F.struct("doc_id", "line_no", "halves")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "line_no", "ends")).alias("first"))
         .select("first.*")
     )
     repeats = _near_repeats(firsts, docs, work)
     kept = (
         firsts.select("doc_id", "line_no").join(repeats, ["doc_id", "line_no"], "left_anti")
-        .groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
+        .groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("kept"))
     )
-    lines = F.split("text", "\n")
-    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.trim(F.get(lines, i)) == "")
-    kept_lines = F.coalesce("kept", F.array().cast("array<int>"))
-    n_lines = F.coalesce(F.size(lines) - F.size(blank), F.lit(0))
-    rebuilt = F.array_join(F.transform(F.array_sort(F.concat(kept_lines, blank)), lambda i: F.get(lines, i)), "\n")
-    return docs.join(kept, "doc_id", "left").select(
-        "doc_id",
-        F.when(n_lines == F.size(kept_lines), F.col("text")).otherwise(rebuilt).alias("text"),
-        n_lines.cast("long").alias("n_lines"),
-        (n_lines - F.size(kept_lines)).cast("long").alias("n_dropped"),
+    is_text = lambda line: F.trim(line) != ""
+    blank = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: ~is_text(F.get("lines", i)))
+    rebuilt = F.array_join(F.transform(F.array_sort(F.concat("kept", blank)), lambda i: F.get("lines", i)), "\n")
+    return (
+        docs.join(kept, "doc_id", "left")
+        .select("doc_id", "text", F.coalesce("kept", F.array().cast("array<int>")).alias("kept"), F.split("text", "\n").alias("lines"))
+        .withColumn("n_lines", F.coalesce(F.size(F.filter("lines", is_text)), F.lit(0)).cast("long"))
+        .select(
+            "doc_id",
+            F.when(F.col("n_lines") == F.size("kept"), F.col("text")).otherwise(rebuilt).alias("text"),
+            "n_lines",
+            (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
+        )
     )
 
 
