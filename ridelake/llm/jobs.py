@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.contamination import contaminated_documents
 from ridelake.llm.language import identify_languages, learn_profiles
+from ridelake.llm.licenses import find_licenses
 from ridelake.llm.lines import dedupe_lines
 from ridelake.llm.near_duplicates import near_duplicate_classes
+from ridelake.llm.page_text import extract_pages
+from ridelake.llm.personal_data import PATTERNS, personal_spans
+from ridelake.llm.quality import score_quality
 from ridelake.llm.sentencepiece_codec import encode_documents
 from ridelake.llm.vectors import linked_vectors
 from ridelake.plans.catalog import read_input
@@ -65,3 +69,34 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and component of every embedding, by a cosine of 0.9 or more."""
     return linked_vectors(read_input(spark, root, "embeddings"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The text of the article of every web page, and its length in characters."""
+    pages = extract_pages(read_input(spark, root, "pages"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of personal data in every document by kind, a digest of the exact spans, and all spans."""
+    spans = personal_spans(read_input(spark, root, "documents"))
+    listed = lambda name: F.transform(name, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    every = F.array_sort(F.concat("base", "added"))
+    return spans.withColumn("every", every).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERNS),
+        _digest(listed("base")).alias("base_sha256"),
+        F.array_join(listed("every"), ",").alias("spans"),
+    )
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in every document, with its coverage and place."""
+    return find_licenses(read_input(spark, root, "documents", ["doc_id", "text"]))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document as two views and both together see it, and whether to keep it."""
+    scores = score_quality(read_input(spark, root, "documents"), read_input(spark, root, "labels"))
+    return scores.withColumn("kept", F.col("score") >= 0.5)

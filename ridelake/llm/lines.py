@@ -41,10 +41,6 @@ def _text_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line") != "")
 
 
-def _without(words: Column, position: Column) -> Column:
-    return F.concat(F.slice(words, F.lit(1), position), F.slice(words, position + 2, F.size(words)))
-
-
 def _near_repeats(firsts: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
     """Those of ``firsts`` that are one word away from an earlier one."""
     ends = firsts.select("doc_id", "line_no", F.posexplode("ends").alias("part", "end"))
@@ -59,19 +55,19 @@ def _near_repeats(firsts: DataFrame, docs: DataFrame, work: Workspace) -> DataFr
         .select("doc_id", "chosen", F.split("text", "\n").alias("lines"))
         .select("doc_id", "lines", F.inline("chosen"))
         .select(
-            F.struct("doc_id", "line_no").alias("place"), "first", "last",
+            "doc_id", "line_no", "first", "last",
             F.split(F.get("lines", "line_no"), " ").alias("words"),
         )
     )
 
-    here = Window.partitionBy("place").orderBy("position")
+    here = Window.partitionBy("doc_id", "line_no").orderBy("position")
     line = here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = here.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # the hash of a line combines those of its words with their places; without a word, later ones move up by one
     missing = (
-        lines.select("place", "first", "last", F.size("words").alias("length"), F.posexplode("words").alias("position", "word"))
+        lines.select("doc_id", "line_no", "first", "last", F.size("words").alias("length"), F.posexplode("words").alias("position", "word"))
         .select(
-            "place", "first", "last", "length", "position",
+            "doc_id", "line_no", "first", "last", "length", "position",
             F.xxhash64("word", "position").alias("kept"),
             F.xxhash64("word", F.col("position") - 1).alias("moved"),
         )
@@ -81,39 +77,44 @@ def _near_repeats(firsts: DataFrame, docs: DataFrame, work: Workspace) -> DataFr
         })
         .withColumn("hash", F.expr("kept_so_far ^ kept ^ all_moved ^ moved_so_far"))
     )
-    entry = lambda role, position, *parts: F.struct(F.xxhash64(*parts).alias("key"), F.lit(role).alias("role"), position.alias("position"))
     position, length = F.col("position"), F.col("length")
     # the word that differs lies outside the end that is shared, which may be that of a line shorter by a word
     end = F.floor((length - 1) / 8) * 4
-    without = F.array(entry("changed", position, length, position, "hash"), entry("longer", position, length - 1, "hash"))
-    whole = F.array(entry("whole", F.lit(-1), length, "whole"))
-    entries = work.save(
-        missing.select(
-            "place",
-            F.inline(
-                F.concat(
-                    F.when((F.col("first") & (position >= end)) | (F.col("last") & (position < length - end)), without)
-                    .otherwise(F.slice(without, 1, 0)),
-                    F.when(position == 0, whole).otherwise(F.slice(whole, 1, 0)),
-                )
-            ),
+    missing = work.save(
+        missing.where((F.col("first") & (position >= end)) | (F.col("last") & (position < length - end)) | (position == 0))
+        .select(
+            "doc_id", "line_no", "position",
+            F.xxhash64("length", "position", "hash").alias("changed"),
+            F.xxhash64(length - 1, "hash").alias("shorter"),
+            F.when(position == 0, F.xxhash64("length", "whole")).alias("whole"),
         )
     )
-    earliest = entries.groupBy("key", "role").agg(F.min(F.struct("place", "position")).alias("earlier"))
-    partner = F.when(F.col("role") == "longer", "whole").when(F.col("role") == "whole", "longer").otherwise("changed")
+    place = F.struct("doc_id", "line_no", "position")
+    changed = missing.groupBy("changed").agg(F.min(place).alias("other"), F.count("*").alias("lines")).where("lines > 1")
+    whole = missing.where("whole IS NOT NULL").select(
+        F.col("whole").alias("shorter"), F.struct("doc_id", "line_no", F.lit(-1).alias("position")).alias("other")
+    )
     pairs = (
-        entries.withColumn("partner", partner)
-        .join(earliest.withColumnRenamed("role", "partner"), ["key", "partner"])
-        .where(F.col("earlier.place") < F.col("place"))
-        .select("place", "position", F.col("earlier.place").alias("earlier"), F.col("earlier.position").alias("gap"))
+        missing.join(changed, "changed").select(place.alias("one"), "other")
+        .unionByName(missing.join(whole, "shorter").select(place.alias("one"), "other"))
+        .select(F.greatest("one", "other").alias("later"), F.least("one", "other").alias("earlier"))
+        .where("later.doc_id <> earlier.doc_id OR later.line_no <> earlier.line_no")
         .distinct()
     )
-    rest = lambda words, at: F.when(F.col(at) < 0, F.col(words)).otherwise(_without(F.col(words), F.col(at)))
+
+    def with_words(pairs: DataFrame, side: str) -> DataFrame:
+        own = lines.select(F.struct("doc_id", "line_no").alias("at"), F.col("words").alias(f"{side}_words"))
+        return pairs.join(own, F.struct(f"{side}.doc_id", f"{side}.line_no") == F.col("at")).drop("at")
+
+    def remaining(side: str) -> Column:
+        """The words of one line of a pair, without the one that may differ."""
+        words, at = F.col(f"{side}_words"), F.col(f"{side}.position")
+        return F.when(at < 0, words).otherwise(F.concat(F.slice(words, F.lit(1), at), F.slice(words, at + 2, F.size(words))))
+
     return (
-        pairs.join(lines, "place")
-        .join(lines.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-        .where(rest("words", "position") == rest("earlier_words", "gap"))
-        .select("place.*")
+        with_words(with_words(pairs, "later"), "earlier")
+        .where(remaining("later") == remaining("earlier"))
+        .select("later.doc_id", "later.line_no")
         .distinct()
     )
 
