@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.workspace import Workspace
+from ridelake.operators.lookups import bounded_broadcast
 
 #: A line must have this many words for one of them to differ; shorter lines only repeat exactly.
 LEAST_WORDS = 8
+#: Documents with possible near-equal lines up to which their ids are sent to all tasks instead of moving all texts.
+BROADCAST_ROWS = 200_000
 
 
 def _ends(line: Column, length: Column) -> Column:
@@ -51,7 +54,7 @@ def _near_repeats(firsts: DataFrame, docs: DataFrame, work: Workspace) -> DataFr
         .groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "first", "last")).alias("chosen"))
     )
     lines = work.save(
-        docs.join(candidates, "doc_id").dropDuplicates(["doc_id"])
+        docs.join(bounded_broadcast(candidates, BROADCAST_ROWS), "doc_id").dropDuplicates(["doc_id"])
         .select("doc_id", "chosen", F.split("text", "\n").alias("lines"))
         .select("doc_id", "lines", F.inline("chosen"))
         .select(

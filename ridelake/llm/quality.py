@@ -109,10 +109,10 @@ class QualityModel:
 
 
 def co_train(labelled: pd.DataFrame, unlabelled: pd.DataFrame, rounds: int = ROUNDS) -> QualityModel:
-    """Train on ``labelled`` rows, of which a quarter is kept for calibration, and the ``unlabelled`` ones."""
+    """Train on ``labelled`` rows, of which a quarter of each label is kept for calibration, and the ``unlabelled`` ones."""
     features = [np.concatenate(pair) for pair in zip(*((text_view(f["text"].tolist()), metadata_view(f)) for f in (labelled, unlabelled)))]
     truth = labelled["quality"].to_numpy(float)
-    held = np.arange(len(truth)) % 4 == 3
+    held = labelled.groupby("quality").cumcount().to_numpy() % 4 == 3
     labels = np.concatenate((np.where(held, np.nan, truth), np.full(len(unlabelled), np.nan)))
     known = [labels.copy(), labels.copy()]
     free = np.arange(len(labels)) >= len(truth)
