@@ -132,7 +132,8 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame, extra: Sequence[st
     order = [F.col("dropoff_datetime").asc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in tie_break if c != "dropoff_datetime"
     ]
-    deduped = dedupe_keep_first(keyed, ["trip_id"], order)
+    # by the key itself, not its hash, so that filters on key columns reach the scans
+    deduped = dedupe_keep_first(keyed, TRIP_KEY, order)
     return join_payment_description(deduped, payment_types).select(*CLEANED_COLUMNS, *extra)
 
 

@@ -8,6 +8,7 @@ with the values of the standing report as defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.operators import analytics as A
 from ridelake.plans.catalog import read_input
@@ -69,6 +70,23 @@ def feed_file_row_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def late_rows_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows of each monthly file were picked up before its month.
+
+    Month-by-month loads that go by the newest pickup skip such rows.
+    """
+    feeds = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime", "fhv": "pickup_datetime"}
+    month = F.to_date(F.nullif(F.regexp_extract("source_file", r"([0-9]{4}-(?:0[1-9]|1[0-2]))\.parquet$", 1), F.lit("")), "yyyy-MM")
+    late = F.when(month.isNotNull(), F.coalesce((F.col("pickup") < month.cast("timestamp_ntz")).cast("int"), F.lit(0)))
+    rows = None
+    for feed, pickup in feeds.items():
+        own = read_input(spark, root, f"{feed}_trips", ["source_file", pickup]).select(F.lit(feed).alias("feed"), "source_file", F.col(pickup).alias("pickup"))
+        rows = own if rows is None else rows.unionByName(own)
+    return rows.groupBy("feed", "source_file").agg(F.count("*").alias("rows"), F.sum(late).alias("late_rows")).withColumn(
+        "late_share", F.col("late_rows") / F.col("rows")
+    )
+
+
 def yellow_trips_on_date(spark: SparkSession, root: str, day: str = "2024-03-15") -> DataFrame:
     """Yellow trips picked up on ``day``."""
     return A.count_trips_on_date(read_input(spark, root, "yellow_trips", ["tpep_pickup_datetime"]), "tpep_pickup_datetime", day)
@@ -167,6 +185,20 @@ UNION ALL
 SELECT 'fhv', source_file, COUNT(*) FROM fhv_trips GROUP BY source_file
 """
 
+LATE_ROWS_PER_FILE_SQL = r"""
+WITH trips AS (
+  SELECT 'yellow' AS feed, source_file, tpep_pickup_datetime AS pickup FROM yellow_trips
+  UNION ALL SELECT 'green', source_file, lpep_pickup_datetime FROM green_trips
+  UNION ALL SELECT 'fhv', source_file, pickup_datetime FROM fhv_trips
+), dated AS (
+  SELECT *, try_cast(nullif(regexp_extract(source_file, '([0-9]{4}-[0-9]{2})\.parquet$', 1), '') || '-01' AS DATE) AS month FROM trips
+)
+SELECT feed, source_file, count(*) AS rows,
+       sum(CASE WHEN month IS NOT NULL THEN coalesce((pickup < month)::INT, 0) END)::BIGINT AS late_rows,
+       late_rows / rows AS late_share
+FROM dated GROUP BY feed, source_file
+"""
+
 YELLOW_TRIPS_ON_DATE_SQL = """
 SELECT COUNT(*) AS trips FROM yellow_trips
 WHERE tpep_pickup_datetime >= TIMESTAMP '2024-03-15 00:00:00'

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import analytics as A
 from ridelake.operators.tables import read_table, replace_table
 from ridelake.plans.catalog import read_input
 from ridelake.session import configure, new_workspace
-from ridelake.sources.pages import PAGE_TRIP_COLUMNS, ingest_json_pages
+from ridelake.sources.pages import PAGE_TRIP_COLUMNS, ingest_json_pages, loadable_pages, page_records, unreadable_pages
+
+log = logging.getLogger("ridelake.pages")
 
 
 def page_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -17,10 +21,17 @@ def page_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_page_trips(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Replace the page-trip table with this run's rows and return it."""
+    """Replace the page-trip table with this run's rows and return it.
+
+    Pages that cannot be parsed are listed in a table beside it, whose name ends in ``_unreadable``.
+    """
     configure(spark)
     target = target or new_workspace(spark, "pages") + "/page_trips"
-    replace_table(page_trips(spark, root), target)
+    loadable = loadable_pages(read_input(spark, root, "api_pages"))
+    replace_table(page_records(loadable), target)
+    replace_table(unreadable_pages(loadable), f"{target}_unreadable")
+    for page in read_table(spark, f"{target}_unreadable").limit(20).collect():
+        log.warning("page %s of feed %s cannot be parsed and was set aside", page["page_number"], page["feed"])
     return read_table(spark, target).select(*PAGE_TRIP_COLUMNS)
 
 

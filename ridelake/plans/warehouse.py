@@ -81,6 +81,32 @@ def fhv_monthly_trips(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fhv_trips_per_base(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips per month and base, as dispatcher and as affiliate.
+
+    Bases are written in many ways: white space around the number, case, and
+    whatever follows a complete licence number do not count.
+    """
+    staged = staged_fhv_trips(spark, root)
+
+    def trips(column: str, count: str, other: str) -> DataFrame:
+        base = F.upper(F.regexp_replace(column, r"^\s+|\s+$", ""))
+        number = F.regexp_extract(base, r"^(B[0-9]{5})(?![0-9])", 1)
+        return staged.select(
+            F.trunc(F.to_date("pickup_datetime"), "month").alias("pickup_month"),
+            F.when(number != "", number).when(base != "", base).alias("base_number"),
+            F.lit(1).alias(count), F.lit(0).alias(other),
+        )
+
+    dispatched, affiliated = "dispatched_trips", "affiliated_trips"
+    return (
+        trips("dispatching_base_num", dispatched, affiliated)
+        .unionByName(trips("affiliated_base_number", affiliated, dispatched))
+        .groupBy("pickup_month", "base_number")
+        .agg(F.sum(dispatched).alias(dispatched), F.sum(affiliated).alias(affiliated))
+    )
+
+
 def _unioned(spark: SparkSession, root: str) -> DataFrame:
     green = stage_green(read_input(spark, root, "green_trips"))
     yellow = stage_yellow(read_input(spark, root, "yellow_trips"))
@@ -98,7 +124,9 @@ def _cleaned(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaned_trips(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated trips with trip id and payment description, after their checks."""
-    cleaned = _cleaned(spark, root)
+    path = new_workspace(spark, "warehouse") + "/int_trips"
+    replace_table(_cleaned(spark, root), path)
+    cleaned = read_table(spark, path)
     _log_report(Q.run_checks(spark, {"int_trips": cleaned}, [
         Q.unique("int_trips", "trip_id"),
         Q.not_null("int_trips", "trip_id"),
@@ -112,6 +140,22 @@ def trip_fact_rows(spark: SparkSession, root: str) -> DataFrame:
     return trip_fact(_cleaned(spark, root), read_input(spark, root, "taxi_zones"))
 
 
+def zone_pair_durations(spark: SparkSession, root: str, max_minutes: int = 24 * 60) -> DataFrame:
+    """Trips and their median duration per pickup zone, dropoff zone and month.
+
+    Negative durations and those of ``max_minutes`` or more are errors of the
+    meter and left out.  Durations are whole minutes, so the exact median keeps
+    no more than one count for each of them.
+    """
+    fact = trip_fact_rows(spark, root)
+    name = lambda column: F.coalesce(column, F.lit("Unknown Zone")).alias(column)
+    return (
+        fact.where((F.col("trip_duration_minutes") >= 0) & (F.col("trip_duration_minutes") < max_minutes))
+        .groupBy(name("pickup_zone"), name("dropoff_zone"), F.trunc(F.to_date("pickup_datetime"), "month").alias("pickup_month"))
+        .agg(F.count("*").alias("trips"), F.median("trip_duration_minutes").cast("double").alias("median_minutes"))
+    )
+
+
 def monthly_revenue_rows(spark: SparkSession, root: str) -> DataFrame:
     """The monthly revenue mart as one lazy plan over the input tables (not written)."""
     return monthly_zone_revenue(trip_fact_rows(spark, root))
@@ -186,7 +230,9 @@ def dim_zones_table(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_vendors_table(spark: SparkSession, root: str) -> DataFrame:
     """Vendor dimension of the trip fact, with unique, not-null vendor ids."""
-    vendors = dim_vendors(trip_fact_rows(spark, root))
+    path = new_workspace(spark, "warehouse") + "/dim_vendors"
+    replace_table(dim_vendors(trip_fact_rows(spark, root)), path)
+    vendors = read_table(spark, path)
     _log_report(Q.run_checks(spark, {"dim_vendors": vendors}, [
         Q.unique("dim_vendors", "vendor_id"),
         Q.not_null("dim_vendors", "vendor_id"),
@@ -392,6 +438,15 @@ LEFT JOIN taxi_zones pz ON i.pickup_location_id = pz.LocationID
 LEFT JOIN taxi_zones dz ON i.dropoff_location_id = dz.LocationID
 """
 
+ZONE_PAIR_DURATIONS_SQL = f"""
+SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, coalesce(dropoff_zone, 'Unknown Zone') AS dropoff_zone,
+       date_trunc('month', pickup_datetime)::DATE AS pickup_month, count(*) AS trips,
+       median(trip_duration_minutes)::DOUBLE AS median_minutes
+FROM ({TRIP_FACT_SQL})
+WHERE trip_duration_minutes >= 0 AND trip_duration_minutes < 1440
+GROUP BY ALL
+"""
+
 MONTHLY_ZONE_REVENUE_SQL = f"""
 SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
        CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
@@ -448,6 +503,20 @@ SELECT dispatching_base_num, pickup_datetime, dropOff_datetime AS dropoff_dateti
 FROM fhv_trips
 """
 
+FHV_TRIPS_PER_BASE_SQL = r"""
+WITH bases AS (
+  SELECT date_trunc('month', pickup_datetime)::DATE AS pickup_month, dispatching_base_num AS raw, 1 AS d, 0 AS a FROM fhv_trips
+  UNION ALL
+  SELECT date_trunc('month', pickup_datetime)::DATE, Affiliated_base_number, 0, 1 FROM fhv_trips
+), trimmed AS (
+  SELECT pickup_month, upper(regexp_replace(raw, '^\s+|\s+$', '', 'g')) AS base, d, a FROM bases
+)
+SELECT pickup_month,
+       CASE WHEN regexp_matches(base, '^B[0-9]{5}($|[^0-9])') THEN left(base, 6) ELSE nullif(base, '') END AS base_number,
+       sum(d)::BIGINT AS dispatched_trips, sum(a)::BIGINT AS affiliated_trips
+FROM trimmed GROUP BY ALL
+"""
+
 FHV_MONTHLY_TRIPS_SQL = """
 SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, COUNT(*) AS trips
 FROM fhv_trips GROUP BY 1

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from ridelake.operators.staging import INGESTED_COLUMNS, conform_trips
 
@@ -53,8 +54,8 @@ def ingest_month_range(
     """Conformed rows of every monthly file the window ``[start, end)`` needs.
 
     Whole files are read: rows whose pickup lies outside the window are kept
-    here and filtered by staging.  A missing or unreadable file is skipped and
-    reported instead of failing the run.  Each file is conformed on its own
+    here and filtered by staging.  A file that is missing or corrupt, or lacks
+    a needed column, is skipped and reported instead of failing the run.  Each file is conformed on its own
     before the union, so files whose column types drift still line up.
     """
     extracted_at = extracted_at or datetime.now(timezone.utc)
@@ -65,13 +66,16 @@ def ingest_month_range(
             path = f"{files_root.rstrip('/')}/{file_pattern.format(taxi_type=taxi_type, month=month)}"
             try:
                 raw = spark.read.parquet(path)
-                raw.schema
-            except AnalysisException as exc:
-                log.warning("skipping unreadable monthly file %s: %s", path, str(exc).splitlines()[0])
-                result.skipped_files.append((path, str(exc).splitlines()[0]))
+                part = conform_trips(raw, taxi_type, extracted_at).select(*INGESTED_COLUMNS)
+                part.schema
+            except (PySparkException, Py4JJavaError) as exc:
+                # a damaged file surfaces as the plain Java error of the task that read its footer
+                reason = str(getattr(exc, "java_exception", exc)).strip().splitlines()[0]
+                log.warning("skipping monthly file %s: %s", path, reason)
+                result.skipped_files.append((path, reason))
                 continue
             result.read_files.append(path)
-            parts.append(conform_trips(raw, taxi_type, extracted_at).select(*INGESTED_COLUMNS))
+            parts.append(part)
     for p in parts:
         result.rows = result.rows.unionByName(p)
     return result

@@ -2,7 +2,9 @@
 
 Each page is one row (feed, page number, body); a body is a JSON array of
 records.  Per feed, pages load from number 1 up to, not including, the first
-page that is empty or missing; later pages of that feed are ignored.  The
+page that is an empty array or missing; later pages of that feed are ignored.
+A page that cannot be parsed ends nothing: it is set aside, and the pages after
+it load (see :func:`unreadable_pages`).  The
 stop page is found with a join and an aggregation over page numbers only, so
 no feed's pages are ever gathered in one task, and records are exploded from
 the bodies on the executors.
@@ -61,7 +63,7 @@ def loadable_pages(pages: DataFrame) -> DataFrame:
     meta = pages.select(
         "feed",
         "page_number",
-        (F.coalesce(F.json_array_length("body"), F.lit(0)) <= 0).alias("_empty"),
+        F.coalesce(F.col("body").rlike(r"^\s*\[\s*\]\s*$"), F.lit(False)).alias("_empty"),
     )
     numbers = meta.select("feed", "page_number").distinct()
     # First missing number: k is missing when k - 1 is present (or k = 1) and k is not.
@@ -83,6 +85,11 @@ def loadable_pages(pages: DataFrame) -> DataFrame:
     ).drop("_stop")
 
 
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """Those of the given pages whose body is no JSON array of records, with their identifying columns."""
+    return pages.where(F.from_json("body", RECORD_SCHEMA).isNull()).drop("body")
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One typed trip row per record of the given pages; repeats kept."""
     records = pages.select("feed", "page_number", F.inline(F.from_json("body", RECORD_SCHEMA)))

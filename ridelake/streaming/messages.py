@@ -73,9 +73,11 @@ def publish(messages: DataFrame, sink_format: str, path: str | None = None, opti
 
 def is_json_object(payload: F.Column) -> F.Column:
     """True for a payload that is a JSON object."""
-    # Parsing into a map succeeds for any JSON object and fails (NULL) for
-    # malformed text and for arrays or scalars.
-    return F.from_json(payload, T.MapType(T.StringType(), T.StringType())).isNotNull()
+    # In brackets the payload must parse as a whole: text after an object makes
+    # the array malformed, and a second object makes it longer.
+    wrapped = F.concat(F.lit("["), payload, F.lit("]"))
+    objects = F.from_json(wrapped, T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    return F.coalesce((F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def decode_messages(log: DataFrame, payload_col: str = "payload", id_col: str = "message_id", strict: bool = False) -> DataFrame:
@@ -94,13 +96,18 @@ def decode_messages(log: DataFrame, payload_col: str = "payload", id_col: str =
             )
         )
     parsed = log.where(is_json_object(F.col(payload_col))).select(
-        F.col(id_col).alias("message_id"), F.from_json(F.col(payload_col), MESSAGE_SCHEMA).alias("m")
+        F.col(id_col).alias("message_id"), F.from_json(F.col(payload_col), MESSAGE_SCHEMA).alias("m"), payload_col
     )
+
+    def text(name: str) -> F.Column:
+        # a number would be read as its digits; only a quoted value is text
+        return F.when(F.col(payload_col).rlike(rf'"{name}"\s*:\s*"'), F.col(f"m.{name}"))
+
     return parsed.select(
         "message_id",
-        parse_event_time(F.col("m.lpep_pickup_datetime"), MESSAGE_TIME_FORMAT).alias("event_time"),
-        F.col("m.lpep_pickup_datetime").alias("lpep_pickup_datetime"),
-        F.col("m.lpep_dropoff_datetime").alias("lpep_dropoff_datetime"),
+        parse_event_time(text("lpep_pickup_datetime"), MESSAGE_TIME_FORMAT).alias("event_time"),
+        text("lpep_pickup_datetime").alias("lpep_pickup_datetime"),
+        text("lpep_dropoff_datetime").alias("lpep_dropoff_datetime"),
         F.col("m.PULocationID").alias("PULocationID"),
         F.col("m.DOLocationID").alias("DOLocationID"),
         *[_no_nan(F.col(f"m.{c}")).alias(c) for c in ("passenger_count", "trip_distance", "tip_amount", "total_amount")],

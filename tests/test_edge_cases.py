@@ -13,7 +13,7 @@ from ridelake.functions import duration_minutes, safe_cast, surrogate_key
 from ridelake.operators import analytics as A
 from ridelake.operators import quality as Q
 from ridelake.operators.warehouse import dedupe_keep_first, monthly_zone_revenue
-from ridelake.sources.pages import ingest_json_pages
+from ridelake.sources.pages import ingest_json_pages, loadable_pages, unreadable_pages
 from ridelake.streaming.messages import decode_messages, encode_trips, quarantined_messages
 from ridelake.streaming.windows import session_trip_counts, watermarked_events
 
@@ -198,3 +198,28 @@ def test_time_window_is_half_open(spark):
         [(datetime(2024, 1, 1),), (datetime(2024, 1, 2),)], "t timestamp_ntz"
     )
     assert A.filter_time_window(df, "t", "2024-01-01 00:00:00", "2024-01-02 00:00:00").count() == 1
+
+
+def test_unparsable_page_is_set_aside_and_later_pages_load(spark):
+    rec = '[{"pickup_datetime": "2024-06-01T10:00:00Z", "tip_amount": 1.5}]'
+    # made-up damage: a page cut off in the middle, a page with a bare NaN, and one that is missing
+    bodies = [rec, rec[:30], rec, rec.replace("1.5", "NaN"), rec, None, rec, " [ ] ", rec]
+    pages = spark.createDataFrame(
+        [(i, "a", i, body) for i, body in enumerate(bodies, 1)], "page_id bigint, feed string, page_number int, body string"
+    )
+    assert sorted(r["page_number"] for r in ingest_json_pages(pages).collect()) == [1, 3, 4, 5, 7]
+    assert sorted(r["page_number"] for r in unreadable_pages(loadable_pages(pages)).collect()) == [2, 6]
+
+
+def test_only_whole_json_objects_are_messages(spark):
+    # made-up payloads, most of them damaged on purpose
+    payloads = [
+        '{"PULocationID": 1, "lpep_pickup_datetime": "2024-10-01 10:00:00"}',
+        '{"PULocationID": 1} junk', '{"PULocationID": 1}{"PULocationID": 2}', '{"PULocationID": 1},{"PULocationID": 2}',
+        "[1]", "7", '{"PULocationID"', None, '{"lpep_pickup_datetime": 123, "PULocationID": 3}', "",
+    ]
+    log = spark.createDataFrame(list(enumerate(payloads)), "message_id bigint, payload string")
+    rows = {r["message_id"]: r for r in decode_messages(log).collect()}
+    assert sorted(rows) == [0, 8]
+    assert rows[8]["lpep_pickup_datetime"] is None and rows[8]["PULocationID"] == 3
+    assert sorted(r["message_id"] for r in quarantined_messages(log).collect()) == [1, 2, 3, 4, 5, 6, 7, 9]

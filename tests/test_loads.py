@@ -115,6 +115,23 @@ def test_month_range_skips_missing_file_and_stops_before_end(spark, scratch):
     assert len(rows) == 1 and rows[0]["payment_type"] is None and rows[0]["taxi_type"] == "yellow"
 
 
+def test_month_range_skips_corrupt_files_and_files_without_a_needed_column(spark, scratch):
+    base = _fresh(scratch)
+    raw = spark.createDataFrame(
+        [(datetime(2024, 1, 10), datetime(2024, 1, 10, 1), 5.0, 1, 1)],
+        "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, fare_amount double, payment_type bigint, passenger_count bigint",
+    )
+    raw.write.parquet(f"{base}/yellow_tripdata_2024-01.parquet")
+    os.makedirs(base, exist_ok=True)
+    with open(f"{base}/yellow_tripdata_2024-02.parquet", "wb") as file:
+        file.write(b"no parquet, made up for the test")
+    raw.drop("fare_amount").write.parquet(f"{base}/yellow_tripdata_2024-03.parquet")
+    raw.write.parquet(f"{base}/yellow_tripdata_2024-04.parquet")
+    result = ingest_month_range(spark, base, datetime(2024, 1, 1), datetime(2024, 5, 1), ["yellow"])
+    assert [p[-10:-8] for p, _ in result.skipped_files] == ["02", "03"]
+    assert result.rows.count() == 2
+
+
 def test_high_water_reads_newest_partition(spark, scratch):
     path = _fresh(scratch) + "/t"
     merge_upsert(spark, _rows(spark, [("a", datetime(2024, 1, 1, 9), 1), ("b", datetime(2024, 1, 5, 7), 2)]), path, ["k"], "d")

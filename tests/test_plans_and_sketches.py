@@ -78,6 +78,13 @@ def test_monthly_revenue_plan_shape(spark):
     assert "WindowGroupLimit" in plan and "partial_sum" in plan
 
 
+def test_questions_about_green_trips_do_not_read_yellow_ones(spark):
+    from ridelake.plans import warehouse
+
+    for job in (warehouse.best_green_zone_month, warehouse.green_trips_in_april):
+        assert "yellow_trips" not in _plan(job(spark, data_dir("sf0.001")))
+
+
 def test_partitioned_layout_reads_fewer_bytes_for_same_rows(spark):
     rows = {r["layout"]: r for r in files.dropoff_scan_sizes(spark, data_dir("sf0.01")).collect()}
     raw, parted = rows["unpartitioned"], rows["partitioned_by_dropoff_date"]
