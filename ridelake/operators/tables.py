@@ -3,18 +3,19 @@ time-window replace and delete-insert.
 
 Plain Parquet has no ``MERGE``; partial rewrites are done per partition.
 Merges stage the batch once below the shared folder, list the partitions it
-touches, read only those partitions of the table and replace them with one
-dynamic-partition-overwrite write.  Window replaces and delete-inserts stage
-the rows of every touched partition (which also cuts their lineage) and move
-them in the same way; a touched partition left with no rows is overwritten
-with an empty file.  A table that does not exist yet is written directly.
-These loads assume one writer per table and are not atomic across
-partitions: a failed load is repaired by running it again, since every
-strategy here is idempotent.
+touches and read only those partitions of the table.  Merges, window replaces
+and delete-inserts first write the complete new partitions into a folder of
+the table that readers skip, then replace the old ones from there.  A load
+that stops in between loses nothing: the next load of the table finishes the
+replacement before it does anything else.  Until then readers may miss rows,
+since plain files give no atomic switch.  One writer per table is assumed.
+A table that does not exist yet is written directly, and one without rows
+keeps its columns in an empty file.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
@@ -26,6 +27,8 @@ from ridelake.functions import wall_clock
 from ridelake.session import new_workspace
 
 HIVE_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: Folder of a table with complete new partitions on their way in; Spark's readers skip names that start with ``_``.
+REWRITES = "_rewrites"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -53,16 +56,26 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+    _keep_columns(df, path, partition_by)
+
+
+def _keep_columns(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Give a partitioned table without any partition an empty file, so that it can be read."""
+    if partition_by and not partition_dirs(df.sparkSession, path, partition_by[0]):
+        folder = "/".join([path, *(_partition_dir(c, None) for c in partition_by)])
+        df.limit(0).drop(*partition_by).write.mode("overwrite").parquet(folder)
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add ``df``'s rows; running it twice adds them twice."""
+    finish_rewrites(df.sparkSession, path)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+    _keep_columns(df, path, partition_by)
 
 
 def append_new_columns(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -104,36 +117,76 @@ def overwrite_partitions(
     rows: DataFrame,
     path: str,
     partition_col: str,
-    touched: Sequence[object] | None = None,
+    touched: Sequence[object] = (),
 ) -> None:
-    """Make every partition in ``touched`` (default: those of ``rows``) hold exactly ``rows``' rows of it.
+    """Make every partition of ``rows``, and every one in ``touched``, hold exactly ``rows``' rows of it.
 
-    ``rows`` may read from the table itself; it is staged before the table
-    is changed.
+    ``rows`` may read from the table itself: they are written out before the
+    table is changed.
     """
-    if not partition_dirs(spark, path, partition_col):
+    existing = partition_dirs(spark, path, partition_col)
+    if not existing:
         # A new table: nothing to preserve, so the rows go straight in.
         replace_table(rows, path, [partition_col])
         return
-    staging = new_workspace(spark, "staging")
+    prepared = f"{path}/{REWRITES}/{uuid.uuid4().hex}"
     # Rebalancing by partition keeps one date's rows in few files, and lets
     # adaptive execution split a date that holds a large share of the rows.
-    rows.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    present = [r[0] for r in staged.select(partition_col).distinct().collect()]
-    if present:
+    rows.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(f"{prepared}/filled")
+    filled = partition_dirs(spark, f"{prepared}/filled", partition_col)
+    for name in sorted({_partition_dir(partition_col, value) for value in touched}):
+        if name in existing and name not in filled:
+            rows.limit(0).drop(partition_col).write.parquet(f"{prepared}/emptied/{name}")
+    _mark(spark, f"{prepared}/ready")
+    _put_in_place(spark, prepared, path, partition_col)
+    _delete_own(spark, prepared)
+
+
+def _put_in_place(spark: SparkSession, prepared: str, path: str, partition_col: str) -> None:
+    """Replace partitions of the table by the prepared ones; doing it again changes nothing."""
+    filled = partition_dirs(spark, f"{prepared}/filled", partition_col)
+    if filled:
+        # Read as text, partition values keep the spelling of their folders.
+        schema = spark.read.parquet(next(iter(filled.values()))).schema.add(partition_col, "string")
         (
-            staged.write.mode("overwrite")
+            spark.read.schema(schema).parquet(f"{prepared}/filled")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .parquet(path)
         )
-    emptied = [v for v in (touched or []) if v not in present]
-    if emptied and table_exists(spark, path):
-        empty = rows.limit(0).drop(partition_col)
-        for value in emptied:
-            empty.write.mode("overwrite").parquet(f"{path}/{_partition_dir(partition_col, value)}")
-    _delete_own(spark, staging)
+    for name, folder in partition_dirs(spark, f"{prepared}/emptied", partition_col).items():
+        spark.read.parquet(folder).write.mode("overwrite").parquet(f"{path}/{name}")
+
+
+def finish_rewrites(spark: SparkSession, path: str) -> None:
+    """Finish the partition replacement of an earlier load that stopped in the middle of it.
+
+    Every load calls this before it reads or changes the table.  What the
+    earlier load prepared stays on disk, marked as done.
+    """
+    fs, root = _hadoop_fs(spark, f"{path}/{REWRITES}")
+    if not fs.exists(root):
+        return
+    for status in fs.listStatus(root):
+        prepared = status.getPath().toString()
+        names = {f.getPath().getName() for f in fs.listStatus(status.getPath())}
+        if "ready" not in names or "done" in names:
+            continue
+        folders = [*partition_dirs(spark, f"{prepared}/filled"), *partition_dirs(spark, f"{prepared}/emptied")]
+        if folders:
+            _put_in_place(spark, prepared, path, folders[0].split("=", 1)[0])
+        _mark(spark, f"{prepared}/done")
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, marker = _hadoop_fs(spark, path)
+    fs.create(marker).close()
+
+
+def _as_partition_of(old: DataFrame, new: DataFrame, partition_col: str) -> DataFrame:
+    """``old`` with its partition column typed as in ``new``; a table without rows gives no hint of the type."""
+    return old.withColumn(partition_col, F.col(partition_col).cast(new.schema[partition_col].dataType))
 
 
 def _partition_values(df: DataFrame, partition_col: str) -> list[object]:
@@ -148,8 +201,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def partition_dirs(spark: SparkSession, path: str, partition_col: str) -> dict[str, str]:
-    """Partition folder names (``col=value``) of a table mapped to their full paths.
+def partition_dirs(spark: SparkSession, path: str, partition_col: str = "") -> dict[str, str]:
+    """Partition folder names (``col=value``) of a table, of any column unless one is given, mapped to their full paths.
 
     A listing of the table's top folder: metadata only, no Spark job.
     """
@@ -159,7 +212,7 @@ def partition_dirs(spark: SparkSession, path: str, partition_col: str) -> dict[s
     out = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{partition_col}="):
+        if status.isDirectory() and "=" in name and partition_col in ("", name.split("=", 1)[0]):
             out[name] = status.getPath().toString()
     return out
 
@@ -178,11 +231,12 @@ def merge_upsert(
     lives in the partition its new row goes to.  The batch is computed once
     into a staging folder; the partitions it touches are found by listing
     that folder, and only their old rows are read (their file schemas alone
-    are merged).  One dynamic-overwrite write then replaces exactly those
-    partitions; every one of them receives batch rows, so none is emptied.
+    are merged).  Exactly those partitions are then replaced; every one of them
+    receives batch rows, so none is emptied.
     Columns new in ``batch`` are added to the table; older rows read them as
     NULL.  A batch that repeats a key is rejected before anything is written.
     """
+    finish_rewrites(spark, path)
     if not reject_duplicate_keys and not partition_dirs(spark, path, partition_col):
         # A new table and a batch trusted to be unique: write it straight in.
         replace_table(batch, path, [partition_col])
@@ -191,31 +245,22 @@ def merge_upsert(
     batch.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     try:
         touched = partition_dirs(spark, staging, partition_col)
-        if not touched:
+        existing = partition_dirs(spark, path, partition_col)
+        if not touched and existing:
             return
         staged = spark.read.schema(batch.schema).parquet(staging)
         if reject_duplicate_keys:
             repeated = staged.groupBy(*keys).count().where("count > 1").limit(1).count()
             if repeated:
                 raise ValueError(f"batch repeats a key of {list(keys)}; nothing was written")
-        existing = partition_dirs(spark, path, partition_col)
         old_paths = [existing[name] for name in touched if name in existing]
-        if not existing:
-            replace_table(staged, path, [partition_col])
+        if not old_paths:
+            # Only new partitions: no old row is at stake.
+            append_table(staged, path, [partition_col])
             return
-        if old_paths:
-            old = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*old_paths)
-            kept = old.join(staged.select(*keys).distinct(), list(keys), "left_anti")
-            merged = kept.unionByName(staged, allowMissingColumns=True)
-        else:
-            merged = staged
-        (
-            merged.hint("rebalance", partition_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
+        old = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*old_paths)
+        kept = _as_partition_of(old, staged, partition_col).join(staged.select(*keys).distinct(), list(keys), "left_anti")
+        overwrite_partitions(spark, kept.unionByName(staged, allowMissingColumns=True), path, partition_col)
     finally:
         _delete_own(spark, staging)
 
@@ -227,6 +272,7 @@ def high_water_mark(spark: SparkSession, path: str, ts_col: str, partition_col:
     only the newest date partition is scanned: it is found by listing the
     table's folders, so the cost does not grow with the table.
     """
+    finish_rewrites(spark, path)
     if partition_col:
         dirs = partition_dirs(spark, path, partition_col)
         dated = sorted(
@@ -279,11 +325,13 @@ def replace_time_interval(
     Rows of touched partitions outside the window are kept; a partition left
     empty is emptied.  Running the same load twice gives the same table.
     """
+    finish_rewrites(spark, path)
     in_window = (F.col(ts_col) >= wall_clock(start)) & (F.col(ts_col) < wall_clock(end))
     new = rows.where(in_window)
     touched = days_in_window(start, end)
     if table_exists(spark, path):
         old = read_table(spark, path).where(_in_partitions(partition_col, touched))
+        old = _as_partition_of(old, rows, partition_col)
         new = old.where(~in_window | F.col(ts_col).isNull()).unionByName(new)
     overwrite_partitions(spark, new, path, partition_col, touched)
 
@@ -297,10 +345,11 @@ def delete_insert(
     such target rows stay and such batch rows are added.  ``partition_col``
     must be a function of the key.
     """
+    finish_rewrites(spark, path)
     if not table_exists(spark, path):
         replace_table(batch, path, [partition_col])
         return
     touched = _partition_values(batch, partition_col)
     old = read_table(spark, path).where(_in_partitions(partition_col, touched))
-    kept = old.join(batch.select(*keys).distinct(), list(keys), "left_anti")
+    kept = _as_partition_of(old, batch, partition_col).join(batch.select(*keys).distinct(), list(keys), "left_anti")
     overwrite_partitions(spark, kept.unionByName(batch), path, partition_col, touched)

@@ -88,7 +88,8 @@ def _window(df: DataFrame, ts_col: str, start: datetime, end: datetime, date_col
 
 
 def read_ingested(spark: SparkSession, tables: IntervalTables) -> DataFrame:
-    return read_table(spark, tables.ingestion)
+    # a table without rows has no folder that tells the type of its partition column
+    return read_table(spark, tables.ingestion).withColumn("pickup_date", F.col("pickup_date").cast("date"))
 
 
 def read_staged(spark: SparkSession, tables: IntervalTables) -> DataFrame:
@@ -96,7 +97,7 @@ def read_staged(spark: SparkSession, tables: IntervalTables) -> DataFrame:
 
 
 def read_report(spark: SparkSession, tables: IntervalTables) -> DataFrame:
-    return read_table(spark, tables.report).select(*REPORT_COLUMNS)
+    return read_table(spark, tables.report).withColumn("trip_date", F.col("trip_date").cast("date")).select(*REPORT_COLUMNS)
 
 
 def ingest(spark: SparkSession, files_root: str, tables: IntervalTables, start: datetime, end: datetime,

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.tables import read_table
+from ridelake.operators.tables import read_table, table_exists
 from ridelake.plans.catalog import read_input, table_path
 from ridelake.session import configure, new_workspace
 from ridelake.streaming.messages import (
@@ -28,7 +28,7 @@ from ridelake.streaming.messages import (
     quarantined_messages,
     read_message_log,
 )
-from ridelake.streaming.sinks import batch_overwrite, keyed_upsert, read_result, run_stream
+from ridelake.streaming.sinks import batch_overwrite, read_result, run_keyed_stream, run_stream
 from ridelake.streaming.windows import (
     session_trip_counts,
     tumbling_tip_totals,
@@ -73,14 +73,14 @@ def run_tumbling_counts(spark: SparkSession, source: LogSource, target: str, che
     """Five-minute trip counts and tips per pickup location, upserted by (window_start, PULocationID)."""
     configure(spark)
     counts = tumbling_trip_counts(watermarked_events(decode_messages(source.stream(spark))))
-    return run_stream(counts, keyed_upsert(target, ["window_start", "PULocationID"], "window_start"), checkpoint, "update", until_drained)
+    return run_keyed_stream(counts, target, ["window_start", "PULocationID"], "window_start", checkpoint, "update", until_drained)
 
 
 def run_hourly_tips(spark: SparkSession, source: LogSource, target: str, checkpoint: str, until_drained: bool = True):
     """Hourly tip totals over all locations, upserted by window_start."""
     configure(spark)
     totals = tumbling_tip_totals(watermarked_events(decode_messages(source.stream(spark))))
-    return run_stream(totals, keyed_upsert(target, ["window_start"], "window_start"), checkpoint, "update", until_drained)
+    return run_keyed_stream(totals, target, ["window_start"], "window_start", checkpoint, "update", until_drained)
 
 
 def run_sessions(spark: SparkSession, source: LogSource, target: str, checkpoint: str, until_drained: bool = True):
@@ -90,7 +90,7 @@ def run_sessions(spark: SparkSession, source: LogSource, target: str, checkpoint
     # pickup zone with a large share of trips sends few rows to its state task.
     spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     sessions = session_trip_counts(watermarked_events(decode_messages(source.stream(spark))))
-    return run_stream(sessions, keyed_upsert(target, ["PULocationID", "window_start"], "window_start"), checkpoint, "append", until_drained)
+    return run_keyed_stream(sessions, target, ["PULocationID", "window_start"], "window_start", checkpoint, "append", until_drained)
 
 
 def _workspace(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -152,7 +152,10 @@ def decoded_message_table(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     base = new_workspace(spark, "stream-decode")
     sink = batch_overwrite({f"{base}/decoded": decode_messages, f"{base}/quarantine": quarantined_messages})
-    run_stream(landed_log(spark, root).stream(spark), sink, f"{base}/checkpoint", "append")
+    messages = landed_log(spark, root).stream(spark)
+    run_stream(messages, sink, f"{base}/checkpoint", "append")
+    if not table_exists(spark, f"{base}/decoded"):
+        sink(spark.createDataFrame([], messages.schema), 0)
     decoded = read_table(spark, f"{base}/decoded").select(*DECODED_COLUMNS)
     return decoded.withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
 
@@ -178,7 +181,10 @@ def count_long_trips(spark: SparkSession, source: LogSource, target: str, checkp
         F.count_if(~ok | F.col("payload").isNull()).alias("undecodable"),
     )
     run_stream(counts, lambda batch, _id: batch.write.mode("overwrite").parquet(target), checkpoint, "complete")
-    row = read_table(spark, target).first()
+    row = read_table(spark, target).first() if table_exists(spark, target) else None
+    if row is None:
+        spark.createDataFrame([(0, 0)], counts.schema).write.mode("overwrite").parquet(target)
+        return LongTripCount(0, 0)
     return LongTripCount(row["long_trips"], row["undecodable"])
 
 

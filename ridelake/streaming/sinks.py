@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.operators.tables import merge_upsert, read_table
+from ridelake.operators.tables import merge_upsert, read_table, replace_table, table_exists
 
 # Processing-time trigger of the continuously running jobs; each trigger
 # commits offsets and state to the checkpoint.
@@ -79,6 +79,24 @@ def run_stream(
     return query
 
 
+def run_keyed_stream(
+    stream: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    date_col: str,
+    checkpoint: str,
+    output_mode: str,
+    until_drained: bool = True,
+) -> StreamingQuery:
+    """Run ``stream`` into a table kept by ``keys``; a drained log without rows leaves an empty table."""
+    query = run_stream(stream, keyed_upsert(target, keys, date_col), checkpoint, output_mode, until_drained)
+    spark = stream.sparkSession
+    if until_drained and not table_exists(spark, target):
+        empty = spark.createDataFrame([], stream.schema)
+        replace_table(empty.withColumn("_date", F.to_date(date_col)), target, ["_date"])
+    return query
+
+
 def read_result(spark, target: str, columns: Sequence[str]) -> DataFrame:
     """A keyed result table read back with its own columns only."""
     return read_table(spark, target).select(*columns)

@@ -13,14 +13,19 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.operators import tables
 from ridelake.operators.tables import (
+    append_table,
     delete_insert,
     load_after_high_water,
     merge_upsert,
     read_table,
+    replace_table,
     replace_time_interval,
 )
-from ridelake.sources.files import scan_union_by_name
+from ridelake.plans.files import scan_footprint
+from ridelake.sources.files import scan_csv_typed, scan_union_by_name
+from ridelake.sources.jdbc import read_jdbc, write_jdbc
 from ridelake.sources.monthly import ingest_month_range
 
 
@@ -211,3 +216,97 @@ def test_stream_reads_log_stored_as_file_or_folder(spark, scratch):
     as_file = streams.long_trip_count_table(spark, data_dir("sf0.001")).first()[0]
     as_folder = streams.long_trip_count_table(spark, root).first()[0]
     assert as_file == as_folder
+
+
+def _stop_while_replacing(monkeypatch, load):
+    """Run ``load`` until its new partitions are complete, and lose the old partition of 1 January."""
+    real = tables._put_in_place
+
+    def stop(spark, prepared, path, partition_col):
+        tables._delete_own(spark, f"{path}/d=2024-01-01")
+        raise ConnectionError("lost in the middle of the move")
+
+    monkeypatch.setattr(tables, "_put_in_place", stop)
+    with pytest.raises(ConnectionError):
+        load()
+    monkeypatch.setattr(tables, "_put_in_place", real)
+
+
+@pytest.mark.parametrize("next_load", ["merge", "append", "window"])
+def test_interrupted_replacement_loses_no_old_row(spark, scratch, monkeypatch, next_load):
+    path = _fresh(scratch) + "/t"
+    day = datetime(2024, 1, 1, 9)
+    merge_upsert(spark, _rows(spark, [("a", day, 1), ("b", day, 2), ("n", None, 7)]), path, ["k"], "d")
+    _stop_while_replacing(monkeypatch, lambda: merge_upsert(spark, _rows(spark, [("b", day, 20)]), path, ["k"], "d"))
+    assert "a" not in {r["k"] for r in read_table(spark, path).collect()}
+    later = _rows(spark, [("c", datetime(2024, 1, 2, 9), 3)])
+    if next_load == "merge":
+        merge_upsert(spark, later, path, ["k"], "d")
+    elif next_load == "append":
+        append_table(later, path, ["d"])
+    else:
+        replace_time_interval(spark, later, path, "t", datetime(2024, 1, 2), datetime(2024, 1, 3), "d")
+    expected = [("a", 1), ("b", 20), ("c", 3), ("n", 7)]
+    assert sorted((r["k"], r["v"]) for r in read_table(spark, path).collect()) == expected
+    # what is finished is not done again
+    merge_upsert(spark, _rows(spark, [("b", day, 21)]), path, ["k"], "d")
+    append_table(later.limit(0), path, ["d"])
+    assert {r["k"]: r["v"] for r in read_table(spark, path).collect()}["b"] == 21
+
+
+def test_interrupted_replacement_also_empties_dates(spark, scratch, monkeypatch):
+    path = _fresh(scratch) + "/t"
+    start, end = datetime(2024, 1, 1), datetime(2024, 1, 31)
+    replace_table(_rows(spark, [("a", start, 1), ("b", datetime(2024, 1, 2), 2)]), path, ["d"])
+    none = _rows(spark, [])
+    _stop_while_replacing(monkeypatch, lambda: replace_time_interval(spark, none, path, "t", start, end, "d"))
+    append_table(none, path, ["d"])
+    assert read_table(spark, path).count() == 0
+    assert set(tables.partition_dirs(spark, path)) <= {"d=2024-01-01", "d=2024-01-02"}
+
+
+def test_loads_without_rows_leave_a_readable_table(spark, scratch):
+    base, none = _fresh(scratch), _rows(spark, [])
+    start, end = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    merge_upsert(spark, none, f"{base}/merge", ["k"], "d")
+    append_table(none, f"{base}/append", ["d"])
+    replace_time_interval(spark, none, f"{base}/window", "t", start, end, "d")
+    delete_insert(spark, none, f"{base}/keys", ["k"], "d")
+    for name in ("merge", "append", "window", "keys"):
+        table = read_table(spark, f"{base}/{name}")
+        assert table.columns == none.columns and table.count() == 0
+    row = _rows(spark, [("a", start, 1)])
+    merge_upsert(spark, row, f"{base}/merge", ["k"], "d")
+    append_table(row, f"{base}/append", ["d"])
+    replace_time_interval(spark, row, f"{base}/window", "t", start, end, "d")
+    delete_insert(spark, row, f"{base}/keys", ["k"], "d")
+    for name in ("merge", "append", "window", "keys"):
+        assert [tuple(r) for r in read_table(spark, f"{base}/{name}").collect()] == [("a", start, 1, start.date())]
+
+
+def test_csv_files_with_different_headers_load_together(spark, scratch):
+    base = _fresh(scratch)
+    files = {"one.csv": "id,at,fare\n1.0,2024-01-01 10:00:00,2.5\n", "two.csv": "fare,id\nx,2\n", "three.csv": "id,at,fare\n"}
+    for name, text in files.items():
+        with open(f"{base}/{name}", "w") as out:
+            out.write(text)
+    schema = spark.createDataFrame([], "id bigint, at timestamp_ntz, fare double").schema
+    got = scan_csv_typed(spark, [f"{base}/{name}" for name in files], schema)
+    assert got.schema == schema
+    assert sorted(map(tuple, got.collect())) == [(1, datetime(2024, 1, 1, 10), 2.5), (2, None, None)]
+
+
+def test_scan_footprint_counts_files_without_a_wanted_row(spark, scratch):
+    path = _fresh(scratch) + "/t"
+    spark.range(0, 100, numPartitions=5).write.parquet(path)
+    row = scan_footprint(spark.read.parquet(path), F.col("id") < 10).first()
+    assert (row["files_read"], row["rows_matched"]) == (5, 10)
+
+
+def test_database_table_is_read_in_parts(spark, scratch):
+    url = f"jdbc:derby:{_fresh(scratch)}/db;create=true"
+    rows = _rows(spark, [("a", datetime(2024, 1, 1, 9), 1), ("b", datetime(2024, 3, 1, 9), 2), ("n", None, 3)]).drop("d")
+    write_jdbc(rows, url, "TRIPS")
+    got = read_jdbc(spark, url, "TRIPS", split_by="v", max_connections=2)
+    assert got.rdd.getNumPartitions() == 2
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
