@@ -34,7 +34,8 @@ def token_postings(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame
 
     Terms are in lower case, that of all letters.
     """
-    words = docs.select("doc_id", F.posexplode(split_words(F.lower("text"))).alias("position", "term"))
+    words = docs.select("doc_id", F.posexplode(split_words(F.col("text"))).alias("position", "word"))
+    words = words.select("doc_id", "position", F.lower("word").alias("term"))
     return words if terms is None else words.join(terms, "term").select("doc_id", "position", "term")
 
 
@@ -125,18 +126,23 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
         .join(items, "phrase")
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "words", "items")).alias("found"))
     )
-    lower = F.transform("words", lambda word: F.translate(word, _UPPER, _LOWER))
-    checked = F.transform("found", lambda f: F.struct(_hits(F.col("lower"), f, window).alias("hits"), f["items"].alias("items")))
-    none = F.array()
-    return (
-        docs.join(found, "doc_id", "left")
-        .select("doc_id", "found", split_words(F.col("text")).alias("words"))
-        .select("doc_id", "found", F.coalesce(F.size("words"), F.lit(0)).alias("n_words"), F.when(F.col("found").isNotNull(), lower).alias("lower"))
-        .withColumn("met", F.filter(checked, lambda c: F.size(c["hits"]) > 0))
+    # few documents have a possible passage; only their texts have to meet what was found
+    suspects = work.save(found.select("doc_id"))
+    n_words = F.coalesce(F.size("words"), F.lit(0)).alias("n_words")
+    clean = (
+        docs.join(suspects, "doc_id", "left_anti")
+        .select("doc_id", split_words(F.col("text")).alias("words"))
+        .select("doc_id", n_words, F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items"))
+    )
+    checked = F.transform("found", lambda f: F.struct(_hits(F.col("words"), f, window).alias("hits"), f["items"].alias("items")))
+    return clean.unionByName(
+        docs.join(suspects, "doc_id", "left_semi").join(found, "doc_id")
+        .select("doc_id", "found", F.coalesce(_exact_words(F.col("text")), F.array().cast("array<string>")).alias("words"))
+        .select("doc_id", n_words, F.filter(checked, lambda c: F.size(c["hits"]) > 0).alias("met"))
         .select(
             "doc_id", "n_words",
-            F.coalesce(F.array_sort(F.array_distinct(F.flatten("met.hits"))), none.cast("array<int>")).alias("hits"),
-            F.coalesce(F.array_sort(F.array_distinct(F.flatten("met.items"))), none.cast("array<string>")).alias("items"),
+            F.array_sort(F.array_distinct(F.flatten("met.hits"))).alias("hits"),
+            F.array_sort(F.array_distinct(F.flatten("met.items"))).alias("items"),
         )
     )
 
