@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelake.functions import duration_hours, trim_space, wall_clock
 from ridelake.operators.lookups import bounded_broadcast, join_pickup_zone, join_zone_counts
@@ -235,3 +236,36 @@ def share_of_trips(trips: DataFrame, column: str, value: str) -> DataFrame:
 def money_total(trips: DataFrame, column: str, name: str) -> DataFrame:
     """Sum of a money column as a double; NULL when every value is NULL."""
     return trips.agg(F.sum(F.col(column).cast("double")).alias(name))
+
+
+def column_profile(df: DataFrame, by: str) -> DataFrame:
+    """Rows, NULLs, exact distinct values and range of every other column, for each value of ``by``.
+
+    NaN counts as NULL.  Numbers and times have their range in columns of their
+    own.  Equal values are counted together before they are shuffled.
+    """
+
+    def entry(field: T.StructField) -> Column:
+        value, kind = F.col(f"`{field.name}`"), field.dataType
+        if isinstance(kind, (T.DoubleType, T.FloatType)):
+            # adding zero makes negative zero equal to zero as text, too
+            value = F.nanvl(value.cast("double"), F.lit(None).cast("double")) + F.lit(0.0)
+        is_time = isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType))
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            value.cast("string").alias("value"),
+            (value if isinstance(kind, T.NumericType) else F.lit(None)).cast("double").alias("number"),
+            (value if is_time else F.lit(None)).cast("timestamp_ntz").alias("time"),
+        )
+
+    values = df.select(by, F.inline(F.array(*(entry(field) for field in df.schema if field.name != by))))
+    counted = values.groupBy(by, "column_name", "value").agg(
+        F.count("*").alias("uses"), F.max("number").alias("number"), F.max("time").alias("time")
+    )
+    return counted.groupBy(by, "column_name").agg(
+        F.sum("uses").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("uses")).otherwise(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.min("number").alias("min_number"), F.max("number").alias("max_number"),
+        F.min("time").alias("min_time"), F.max("time").alias("max_time"),
+    )

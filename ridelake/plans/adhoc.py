@@ -131,6 +131,15 @@ def fare_quantiles_per_feed(spark: SparkSession, root: str, qs: tuple[float, ...
     )
 
 
+def monthly_file_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """A profile of every column of every monthly file, which shows new columns, blank fields and impossible values."""
+    profiles = [
+        A.column_profile(read_input(spark, root, f"{feed}_trips"), "source_file").select(F.lit(feed).alias("feed"), "*")
+        for feed in ("yellow", "green", "fhv")
+    ]
+    return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])
+
+
 # ------------------------------------------------------------ reference SQL
 
 SHORT_GREEN_TRIPS_SQL = """

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.tables import read_table, table_exists
+from ridelake.operators.lookups import join_both_zones
+from ridelake.operators.tables import merge_upsert, read_table, table_exists
 from ridelake.plans.catalog import read_input, table_path
 from ridelake.session import configure, new_workspace
 from ridelake.streaming.messages import (
@@ -160,6 +161,57 @@ def decoded_message_table(spark: SparkSession, root: str) -> DataFrame:
     return decoded.withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
 
 
+TRIP_FIELDS = [c for c in DECODED_COLUMNS if c not in ("message_id", "event_time")]
+TRIP_TABLE_COLUMNS = [*DECODED_COLUMNS, "pickup_zone", "dropoff_zone"]
+
+
+def trip_landing(zones: DataFrame, target: str, quarantine: str):
+    """A ``foreachBatch`` function that keeps each trip once in ``target``, under its smallest message id.
+
+    Messages that agree in all trip fields are one trip, in whatever order and
+    batch they come.  Undecodable messages go to ``quarantine``.
+    """
+    set_aside = batch_overwrite({quarantine: quarantined_messages})
+    # adding zero makes negative zero equal to zero as text, too
+    fields = [F.col(c) + F.lit(0.0) if c.endswith(("count", "distance", "amount")) else F.col(c) for c in TRIP_FIELDS]
+    key = F.sha2(F.to_json(F.struct(*(f.alias(c) for f, c in zip(fields, TRIP_FIELDS))), {"ignoreNullFields": "false"}), 256)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        set_aside(batch, batch_id)
+        trips = (
+            decode_messages(batch)
+            .withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
+            .groupBy(key.alias("trip_key")).agg(F.min_by(F.struct(*DECODED_COLUMNS), "message_id").alias("trip"))
+            .select("trip_key", "trip.*", F.to_date("trip.event_time").alias("event_date"))
+        )
+        if table_exists(batch.sparkSession, target):
+            days = [row[0] for row in trips.select("event_date").distinct().collect()]
+            landed = read_table(batch.sparkSession, target).where(
+                F.col("event_date").isin([day for day in days if day]) | F.col("event_date").isNull()
+            )
+            landed = landed.select("trip_key", F.col("message_id").alias("landed_id"))
+            trips = trips.join(landed, "trip_key", "left").where("landed_id IS NULL OR landed_id > message_id")
+        trips = join_both_zones(trips, zones, "PULocationID", "DOLocationID")
+        merge_upsert(
+            batch.sparkSession, trips.select("trip_key", *TRIP_TABLE_COLUMNS, "event_date"), target, ["trip_key"], "event_date",
+            reject_duplicate_keys=False,
+        )
+
+    return land
+
+
+def landed_trip_table(spark: SparkSession, root: str) -> DataFrame:
+    """Drain the log into a table that holds each trip once, with both zone names; return the table."""
+    configure(spark)
+    base = new_workspace(spark, "stream-trips")
+    sink = trip_landing(read_input(spark, root, "taxi_zones"), f"{base}/trips", f"{base}/quarantine")
+    messages = landed_log(spark, root).stream(spark)
+    run_stream(messages, sink, f"{base}/checkpoint", "append")
+    if not table_exists(spark, f"{base}/trips"):
+        sink(spark.createDataFrame([], messages.schema), 0)
+    return read_result(spark, f"{base}/trips", TRIP_TABLE_COLUMNS)
+
+
 @dataclass
 class LongTripCount:
     long_trips: int
@@ -228,6 +280,15 @@ FROM log
 WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
 """
 
+TRIP_TABLE_SQL = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(TRIP_FIELDS)} ORDER BY message_id) AS nth FROM ({DECODED_MESSAGES_SQL})
+)
+SELECT {", ".join(DECODED_COLUMNS)}, p.Zone AS pickup_zone, d.Zone AS dropoff_zone
+FROM numbered LEFT JOIN taxi_zones p ON PULocationID = p.LocationID LEFT JOIN taxi_zones d ON DOLocationID = d.LocationID
+WHERE nth = 1
+"""
+
 _COUNTED_EVENTS = f"SELECT * FROM ({DECODED_MESSAGES_SQL}) d WHERE event_time IS NOT NULL AND PULocationID IS NOT NULL"
 
 TUMBLING_COUNTS_SQL = f"""

@@ -9,12 +9,15 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators import quality as Q
+from ridelake.operators.lookups import join_pickup_zone
 from ridelake.operators.staging import dim_zones, stage_fhv, stage_green, stage_yellow
 from ridelake.operators.tables import (
+    append_table,
+    finish_rewrites,
     load_after_high_water,
     merge_upsert,
     read_table,
@@ -156,6 +159,28 @@ def zone_pair_durations(spark: SparkSession, root: str, max_minutes: int = 24 *
     )
 
 
+def zone_service_share(spark: SparkSession, root: str) -> DataFrame:
+    """Trips of each service per pickup zone and month, and their share of all trips there.
+
+    For-hire trips count as delivered, repeats included; trips without a known
+    zone fall under ``Unknown Zone``, and those without a pickup time under a
+    NULL month.
+    """
+    columns = ["pickup_zone", "pickup_datetime", "service_type"]
+    hired = join_pickup_zone(staged_fhv_trips(spark, root), read_input(spark, root, "taxi_zones"), "pickup_location_id")
+    hired = hired.withColumnRenamed("Zone", "pickup_zone").withColumn("service_type", F.lit("FHV"))
+    all_services = F.sum("trips").over(Window.partitionBy("pickup_zone", "pickup_month"))
+    return (
+        trip_fact_rows(spark, root).select(*columns).unionByName(hired.select(*columns))
+        .groupBy(
+            F.coalesce("pickup_zone", F.lit("Unknown Zone")).alias("pickup_zone"),
+            F.trunc(F.to_date("pickup_datetime"), "month").alias("pickup_month"), "service_type",
+        )
+        .agg(F.count("*").alias("trips"))
+        .withColumn("share", F.col("trips") / all_services)
+    )
+
+
 def monthly_revenue_rows(spark: SparkSession, root: str) -> DataFrame:
     """The monthly revenue mart as one lazy plan over the input tables (not written)."""
     return monthly_zone_revenue(trip_fact_rows(spark, root))
@@ -447,6 +472,19 @@ WHERE trip_duration_minutes >= 0 AND trip_duration_minutes < 1440
 GROUP BY ALL
 """
 
+ZONE_SERVICE_SHARE_SQL = f"""
+WITH trips AS (
+  SELECT pickup_zone, pickup_datetime, service_type FROM ({TRIP_FACT_SQL})
+  UNION ALL
+  SELECT z.Zone, f.pickup_datetime, 'FHV' FROM fhv_trips f LEFT JOIN taxi_zones z ON f.PUlocationID = z.LocationID
+), counted AS (
+  SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, date_trunc('month', pickup_datetime)::DATE AS pickup_month,
+         service_type, count(*) AS trips
+  FROM trips GROUP BY ALL
+)
+SELECT *, trips / sum(trips) OVER (PARTITION BY pickup_zone, pickup_month) AS share FROM counted
+"""
+
 MONTHLY_ZONE_REVENUE_SQL = f"""
 SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
        CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
@@ -557,6 +595,37 @@ def incremental_fact_by_month(spark: SparkSession, root: str, year: int = 2024,
     return read_fact(spark, fact_path)
 
 
+def recover_skipped(spark: SparkSession, rows: DataFrame, fact_path: str) -> DataFrame:
+    """Insert those fact ``rows`` whose trip the table lacks; return them.
+
+    Rows already in the table stay as they are.  Run again, also after a run
+    that stopped halfway, it inserts only what is still missing.
+    """
+    finish_rewrites(spark, fact_path)
+    loaded = read_table(spark, fact_path).select("trip_id")
+    # written out first, since the table they are compared with is about to change
+    skipped_path = new_workspace(spark, "warehouse") + "/skipped_trips"
+    replace_table(rows.join(loaded, "trip_id", "left_anti").select(*FACT_COLUMNS), skipped_path)
+    skipped = read_table(spark, skipped_path)
+    append_table(skipped.withColumn("pickup_date", F.to_date("pickup_datetime")), fact_path, ["pickup_date"])
+    return skipped
+
+
+def recovered_trips(spark: SparkSession, root: str, fact_path: str | None = None) -> DataFrame:
+    """Trips that the month-by-month load skipped as late and this job adds, per service and month.
+
+    Without ``fact_path`` the fact is first loaded month by month into a fresh table.
+    """
+    configure(spark)
+    if fact_path is None:
+        fact_path = new_workspace(spark, "warehouse") + "/fct_trips"
+        incremental_fact_by_month(spark, root, fact_path=fact_path)
+    skipped = recover_skipped(spark, trip_fact_rows(spark, root), fact_path)
+    return skipped.groupBy("service_type", F.trunc(F.to_date("pickup_datetime"), "month").alias("pickup_month")).agg(
+        F.count("*").alias("recovered_trips"), F.sum("total_amount").alias("recovered_amount")
+    )
+
+
 def widened_fact(spark: SparkSession, root: str, year: int = 2024, fact_path: str | None = None) -> DataFrame:
     """Build the fact from January-March, then merge April-June rows that carry ``cbd_congestion_fee``.
 
@@ -603,6 +672,13 @@ SELECT * EXCLUDE (run, rn) FROM (
 
 INCREMENTAL_FACT_SQL = _incremental_fact_sql(range(1, 7))
 
+RECOVERED_TRIPS_SQL = f"""
+SELECT service_type, date_trunc('month', pickup_datetime)::DATE AS pickup_month,
+       count(*) AS recovered_trips, sum(total_amount)::DECIMAL(28,3) AS recovered_amount
+FROM ({TRIP_FACT_SQL}) WHERE trip_id NOT IN (SELECT trip_id FROM ({INCREMENTAL_FACT_SQL}))
+GROUP BY ALL
+"""
+
 WAREHOUSE_QUALITY_REPORT_SQL = f"""
 WITH sg AS ({STAGED_GREEN_SQL}), sy AS ({STAGED_YELLOW_SQL}), it AS ({CLEANED_TRIPS_SQL}),
 ft AS ({TRIP_FACT_SQL}), mr AS ({MONTHLY_ZONE_REVENUE_SQL}),
