@@ -23,17 +23,54 @@ COSINE = 0.9
 SAMPLE_ROWS = 20_000
 #: Share of pairs just at the cosine bound that some table must bring together.
 RECALL = 0.97
+#: Vectors that are compared at once; members of larger groups are moved once for each such block.
+BLOCK = 1024
+LEAST_BITS = 6
+#: Code bits on which the agreement of pairs is measured, at least.
+MEASURED_BITS = 512
 
 
-def table_layout(rows: int, cosine: float, recall: float = RECALL) -> tuple[int, int]:
+def bound_pairs(sample: np.ndarray, centre: np.ndarray, cosine: float, random: bool, count: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``sample``, and for each a vector as far from ``centre`` that lies just at ``cosine`` from it.
+
+    It lies in a ``random`` direction or else in that of another row.
+    """
+    rng = np.random.default_rng(7)
+    first = sample[rng.integers(len(sample), size=count)]
+    own = first - centre
+    away = rng.standard_normal(own.shape) if random else sample[rng.integers(len(sample), size=count)] - centre
+    length = np.linalg.norm(own, axis=1, keepdims=True)
+    away = away - own * (away * own).sum(axis=1, keepdims=True) / np.maximum(length, 1e-12) ** 2
+    away *= length / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+
+    def turned(angle: np.ndarray) -> np.ndarray:
+        vectors = centre + np.cos(angle) * own + np.sin(angle) * away
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+    near, far = np.zeros((count, 1)), np.full((count, 1), math.pi / 2)
+    for _ in range(30):
+        middle = (near + far) / 2
+        linked = (first * turned(middle)).sum(axis=1, keepdims=True) >= cosine
+        near, far = np.where(linked, middle, near), np.where(linked, far, middle)
+    return first, turned(near)
+
+
+def table_layout(rows: int, bound: list[np.ndarray], others: np.ndarray, recall: float = RECALL) -> tuple[int, int]:
     """Bits of a table entry, and the number of tables.
 
-    Entries get longer as rows grow, to keep them small; the number of tables
-    follows from the chance that vectors at the bound agree in all those bits.
+    ``bound`` has kinds of pairs at the cosine bound, and ``others`` any pairs,
+    each as the share of code bits in which a pair agrees.  Every kind is
+    brought together with a chance of ``recall``.  Longer entries keep groups
+    small but take more tables; the layout that moves the fewest vectors wins.
     """
-    bits = min(32, max(6, round(math.log2(max(rows, 2))) - 3))
-    agree = (1 - math.acos(cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - recall) / math.log(1 - agree))
+    best = (math.inf, 0, 0)
+    for bits in range(LEAST_BITS, 33):
+        copies = 1 + rows * np.mean(others**bits) / BLOCK
+        tables = 1
+        while tables * copies < best[0] and min(np.mean(1 - (1 - same**bits) ** tables) for same in bound) < recall:
+            tables += 1
+        best = min(best, (tables * copies, bits, tables))
+    return best[1:]
 
 
 def fit_rotation(centred: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
@@ -82,8 +119,17 @@ def linked_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     share = min(1.0, SAMPLE_ROWS / total)
     sample = _stacked(valid.sample(share, seed=5).limit(2 * SAMPLE_ROWS).toPandas()["embedding"].tolist() or [np.ones(width)], width)
     centre = sample.mean(axis=0)
-    bits, tables = table_layout(total, cosine)
-    rotations = [fit_rotation(sample - centre, seed) for seed in range(math.ceil(bits * tables / width))]
+    rotations = [fit_rotation(sample - centre, seed) for seed in range(math.ceil(MEASURED_BITS / width))]
+
+    def agreement(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.mean([(((first - centre) @ r > 0) == ((second - centre) @ r > 0)).mean(axis=1) for r in rotations], axis=0)
+
+    # centring widens the angles of vectors that share a direction, so the agreement is measured, not taken from the cosine
+    bound = [agreement(*bound_pairs(sample, centre, cosine, random)) for random in (False, True)]
+    mixed = np.random.default_rng(3).permutation(sample)[:4000]
+    bits, tables = table_layout(total, bound, agreement(mixed, np.roll(mixed, 1, axis=0)))
+    needed = math.ceil(bits * tables / width)
+    rotations = rotations[:needed] + [fit_rotation(sample - centre, seed) for seed in range(len(rotations), needed)]
     powers = 1 << np.arange(bits, dtype=np.int64)
 
     def index(batches):
@@ -111,7 +157,7 @@ def linked_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     found = work.save(
         compare_within_groups(
             indexed.select("*", F.posexplode("entries").alias("table", "entry")),
-            ["table", "entry", "length"], "vec_id", F.lit(1), 1024, compare, "vec_id long, links long, root long",
+            ["table", "entry", "length"], "vec_id", F.lit(1), BLOCK, compare, "vec_id long, links long, root long",
         )
     )
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")), work)

@@ -35,6 +35,21 @@ def test_vectors_match_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(300, 307))
 
 
+def test_vectors_with_a_common_direction_are_found(spark):
+    rng = np.random.default_rng(6)
+    # pairs at a cosine of 0.91 whose vectors have one of 0.7 with all others
+    shared, first, other = np.eye(66)[0], rng.standard_normal((2000, 66)), rng.standard_normal((2000, 66))
+    first[:, 0] = other[:, 0] = 0
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= first * (first * other).sum(axis=1, keepdims=True)
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    second = 0.7 * first + 0.51**0.5 * other
+    vectors = 0.7**0.5 * shared + 0.3**0.5 * np.concatenate([first, second])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    links = (vectors @ vectors.T >= 0.9).sum() - len(vectors)
+    assert links >= 4000 and linked_vectors(rows).agg({"n_links": "sum"}).first()[0] >= 0.95 * links
+
+
 def test_spans_count_characters_and_skip_invalid_matches(spark):
     # invented addresses and numbers
     text = "é a@b.example, 1.2.3.4 and 999.1.1.1; +1 (222) 555-0100 or 4111 1111 1111 1111 not 4111 1111 1111 1112"
