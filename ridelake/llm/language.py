@@ -135,8 +135,15 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose language cannot be told, with ``lang`` set to the language found.
 
-    The profiles are learned from the documents that state a language.
+    The profiles are learned from the documents that state a language.  Every
+    row is judged by its own text, whether it has a ``doc_id`` or not.
     """
-    found = identify_languages(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    found = found.select("doc_id", "lang_pred").distinct()
-    return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    profiles = learn_profiles(docs)
+
+    def identify(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([profiles.identify(text)[0] for text in batch], dtype=object)
+
+    # marked as not deterministic so that Spark runs it once a row, not again for the filter
+    language = F.pandas_udf(identify, "string").asNondeterministic()
+    return docs.withColumn("lang", language("text")).where(F.col("lang") != UNDETERMINED)

@@ -39,6 +39,11 @@ def _ends(line: Column, length: Column) -> Column:
     return F.when((length % 8 == 0) & (length > 8), F.array(*pair(size), *pair(size - 4))).otherwise(F.array(*pair(size)))
 
 
+def _document() -> Column:
+    """What a document is known by: its ``doc_id``, or its text if that is NULL; those without an id come last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.xxhash64("text")).alias("id"))
+
+
 def _text_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.where(F.trim("line") != "")
@@ -130,10 +135,16 @@ def dedupe_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     ``least_words`` words or more.  Earlier means a smaller ``doc_id``, or a
     line further up in the same document.  Words are what single spaces
     separate.  Blank lines stay and do not count.  A NULL text stays NULL and an
-    empty one empty.  Rows that repeat a ``doc_id`` count as one document.
-    Only ``doc_id`` and ``text`` are read.
+    empty one empty.  Rows that repeat a ``doc_id`` count as one document.  Rows
+    whose ``doc_id`` is NULL come after all others and are a document for each
+    different text.  Only ``doc_id`` and ``text`` are read.
     """
-    docs = docs.select("doc_id", "text")
+    return _dedupe(docs, least_words).withColumn("doc_id", F.when(~F.col("doc_id.unnamed"), F.col("doc_id.id")))
+
+
+def _dedupe(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The result of ``dedupe_lines`` with documents as ``_document`` names them."""
+    docs = docs.select(_document().alias("doc_id"), "text")
     work = Workspace(docs.sparkSession, "lines")
     # counting spaces is much cheaper than cutting every line of the corpus into words
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
@@ -174,13 +185,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``n_chars``, where there is one, is counted anew for texts that changed.
     """
-    deduped = dedupe_lines(docs).distinct().select("doc_id", F.col("text").alias("_text"), "n_lines", "n_dropped")
+    deduped = _dedupe(docs).distinct().select(F.col("doc_id").alias("_document"), F.col("text").alias("_text"), "n_lines", "n_dropped")
     changed = F.col("n_dropped") > 0
     columns = {"text": F.when(changed, F.col("_text")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.when(changed, F.length("_text")).otherwise(F.col("n_chars")).cast(dict(docs.dtypes)["n_chars"])
     return (
-        docs.join(deduped, "doc_id")
+        docs.withColumn("_document", _document()).join(deduped, "_document")
         .where("n_dropped = 0 OR n_dropped < n_lines")
         .withColumns(columns)
         .select(*docs.columns)

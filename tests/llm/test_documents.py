@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from ridelake.llm.contamination import contaminated_documents, proximity_matches, token_postings
-from ridelake.llm.language import identify_languages, learn_profiles
+from ridelake.llm.language import identify_languages, keep_identified, learn_profiles
 from ridelake.llm.licenses import find_licenses
 from ridelake.llm.lines import dedupe_lines, drop_repeated_lines
 from ridelake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -84,6 +84,16 @@ def test_lines_match_a_plain_pass(spark):
     assert 3 not in {r["doc_id"] for r in drop_repeated_lines(_docs(spark, texts)).collect()}
 
 
+def test_documents_without_an_id_keep_their_text(spark):
+    rows = [(None, "shared line\nonly here", "en"), (None, "another text", "en"), (None, None, None), (5, "shared line\nmore", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    expected = {(None, "only here"), (None, "another text"), (5, "shared line\nmore")}
+    assert {(r["doc_id"], r["text"]) for r in dedupe_lines(docs).collect()} == expected | {(None, None)}
+    identified = keep_identified(docs)
+    assert identified.columns == docs.columns and identified.count() == 3
+    assert {(r["doc_id"], r["text"]) for r in drop_repeated_lines(identified).collect()} == expected
+
+
 def test_passages_match_a_plain_search(spark):
     rng = random.Random(8)
     items = [" ".join(_words(rng, n)) for n in (4, 10, 25)] + [None, "--"]
