@@ -1,5 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or with one word changed.
 
+Short lines are taken as a sequence of characters instead of words.
+
 Equal lines meet by their hash.  For near-equal ones every line is entered under
 the hashes of the line without one word each, its deletion neighbourhood; lines
 one word apart share such an entry.  Two lines one word apart also share their
@@ -9,30 +11,34 @@ such an end with another are entered, and unique text costs two hashes a line.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.workspace import Workspace
 from ridelake.operators.lookups import bounded_broadcast
 
-#: A line must have this many words for one of them to differ; shorter lines only repeat exactly.
+#: A line must have this many words for one of them to differ; in shorter lines one character may.
 LEAST_WORDS = 8
+#: A short line must have this many characters for one of them to differ: in "yes" it makes another word.
+LEAST_CHARACTERS = 8
 #: Documents with possible near-equal lines up to which their ids are sent to all tasks instead of moving all texts.
 BROADCAST_ROWS = 200_000
 
 
-def _ends(line: Column, length: Column) -> Column:
-    """Hashes of the first and the last words of a line of ``length`` words, nearly half of it each.
+def _ends(length: Column, first: Callable[[Column], Column], last: Callable[[Column], Column]) -> Column:
+    """Hashes of the ``first`` and the ``last`` words of a line of ``length`` words, nearly half of it each.
 
-    Where one word differs, one of the two ends is equal.  Their size changes
+    The words of a short line are its characters.  Where one word differs, one of the two ends is equal.  Their size changes
     with every eighth word of ``length``; such a line also gets the ends of a
     line shorter by a word.
     """
 
     def pair(size: Column) -> list[Column]:
         return [
-            F.xxhash64(F.lit("first"), size, F.call_function("substring_index", line, F.lit(" "), size)),
-            F.xxhash64(F.lit("last"), size, F.call_function("substring_index", line, F.lit(" "), -size)),
+            F.xxhash64(F.lit("first"), size, first(size)),
+            F.xxhash64(F.lit("last"), size, last(size)),
         ]
 
     size = (F.floor(length / 8) * 4).cast("int")
@@ -44,13 +50,29 @@ def _document() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.xxhash64("text")).alias("id"))
 
 
+def _line_ends(line: Column, words: Column, least_words: int) -> Column:
+    """The ends of a line of so many ``words``, NULL if it is too short for anything to differ."""
+    cut = lambda size: F.call_function("substring_index", line, F.lit(" "), size)
+    letters = F.char_length(line)
+    return F.when(words >= least_words, _ends(words, cut, lambda size: cut(-size))).when(
+        letters >= LEAST_CHARACTERS, _ends(letters, lambda size: F.left(line, size), lambda size: F.right(line, size))
+    )
+
+
+def _words(line: Column, least_words: int) -> Column:
+    """The words of a line, or the characters of a short one, each after a space, which no word has."""
+    words = F.split(line, " ")
+    letters = F.transform(F.split(line, ""), lambda letter: F.concat(F.lit(" "), letter))
+    return F.when(F.size(words) >= least_words, words).otherwise(letters)
+
+
 def _text_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.where(F.trim("line") != "")
 
 
-def _near_repeats(firsts: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
-    """Those of ``firsts`` that are one word away from an earlier one."""
+def _near_repeats(firsts: DataFrame, docs: DataFrame, work: Workspace, least_words: int) -> DataFrame:
+    """Those of ``firsts`` that are one word, or in short lines one character, away from an earlier one."""
     ends = firsts.select("doc_id", "line_no", F.posexplode("ends").alias("part", "end"))
     shared = work.save(ends.groupBy("end").agg(F.count("*").alias("lines")).where("lines > 1").select("end"))
     candidates = work.save(
@@ -64,7 +86,7 @@ def _near_repeats(firsts: DataFrame, docs: DataFrame, work: Workspace) -> DataFr
         .select("doc_id", "lines", F.inline("chosen"))
         .select(
             "doc_id", "line_no", "first", "last",
-            F.split(F.get("lines", "line_no"), " ").alias("words"),
+            _words(F.get("lines", "line_no"), least_words).alias("words"),
         )
     )
 
@@ -132,7 +154,8 @@ def dedupe_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 
     A line goes if the corpus has it earlier, or has an earlier line from which
     it differs by one word that is changed, added or left out, given that it has
-    ``least_words`` words or more.  Earlier means a smaller ``doc_id``, or a
+    ``least_words`` words or more.  In shorter lines one character may differ,
+    given eight characters or more.  Earlier means a smaller ``doc_id``, or a
     line further up in the same document.  Words are what single spaces
     separate.  Blank lines stay and do not count.  A NULL text stays NULL and an
     empty one empty.  Rows that repeat a ``doc_id`` count as one document.  Rows
@@ -154,12 +177,12 @@ def _dedupe(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
             "doc_id", "line_no", "line", (spaces + 1).alias("length"),
             F.xxhash64("line").alias("same"), F.xxhash64(F.lit(1), "line").alias("same2"),
         )
-        .withColumn("ends", F.when(F.col("length") >= least_words, _ends(F.col("line"), F.col("length"))))
+        .withColumn("ends", _line_ends(F.col("line"), F.col("length"), least_words))
         .groupBy("same", "same2")
         .agg(F.min(F.struct("doc_id", "line_no", "ends")).alias("first"))
         .select("first.*")
     )
-    repeats = _near_repeats(firsts, docs, work)
+    repeats = _near_repeats(firsts, docs, work, least_words)
     kept = (
         firsts.select("doc_id", "line_no").join(repeats, ["doc_id", "line_no"], "left_anti")
         .groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("kept"))

@@ -52,7 +52,7 @@ def test_near_duplicates_match_brute_force(spark):
 def test_lines_match_a_plain_pass(spark):
     rng = random.Random(5)
     pool = [" ".join(_words(rng, rng.choice((1, 3, 8, 9, 16, 17, 30)))) for _ in range(40)]
-    texts = [None, "", "a\n\na", "a"]
+    texts = [None, "", "a\n\na", "a", "b", "Subscribe to our newsletter today!", "Subscribe to our newsletter today\nÉtés à la mer\nÉtés a la mer"]
     for _ in range(60):
         lines = []
         for line in rng.sample(pool, 3):
@@ -63,6 +63,10 @@ def test_lines_match_a_plain_pass(spark):
     seen, expected = [], []
 
     def one_apart(a, b):
+        if (len(a) < 8) != (len(b) < 8):
+            return False
+        if len(a) < 8:
+            a, b = " ".join(a), " ".join(b)
         if len(a) > len(b):
             a, b = b, a
         if len(a) < 8 or len(b) - len(a) > 1:
@@ -79,6 +83,7 @@ def test_lines_match_a_plain_pass(spark):
             if line:
                 seen.append(words)
         expected.append(None if text is None else "\n".join(kept))
+    assert expected[4:7] == ["b", texts[5], "Étés à la mer"]
     got = {r["doc_id"]: r for r in dedupe_lines(_docs(spark, texts)).collect()}
     assert [got[i]["text"] for i in range(len(texts))] == expected
     assert 3 not in {r["doc_id"] for r in drop_repeated_lines(_docs(spark, texts)).collect()}
