@@ -11,7 +11,7 @@ import pytest
 
 from ridelake.llm.contamination import contaminated_documents, proximity_matches, token_postings
 from ridelake.llm.language import identify_languages, keep_identified, learn_profiles
-from ridelake.llm.licenses import find_licenses
+from ridelake.llm.licenses import common_templates, find_licenses
 from ridelake.llm.lines import dedupe_lines, drop_repeated_lines
 from ridelake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from ridelake.llm.quality import score_quality
@@ -157,6 +157,18 @@ def test_license_notices_are_found_with_their_place(spark):
     assert texts[2][rows[2]["start"] : rows[2]["end"]] == notice and rows[2]["coverage"] == 1
 
 
+def test_license_variants_are_told_apart(spark):
+    gpl = "This work is licensed under the GNU General Public License, version"
+    full = common_templates()
+    texts = {
+        f"{gpl} 2.": "GPL-2.0", f"{gpl} 3.": "GPL-3.0", f"{gpl} 7.": None, "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "Licensed under CC BY 4.0": "CC-BY-4.0", **{f"Some words. {full[name]}": name for name in full if name.endswith("-text")},
+        full["GPL-3.0-text"].replace("GENERAL PUBLIC", "OTHER PUBLIC", 1)[:3000]: None,
+    }
+    found = {r["doc_id"]: r["license"] for r in find_licenses(_docs(spark, list(texts))).collect()}
+    assert [found.get(i) for i in range(len(texts))] == list(texts.values())
+
+
 def test_quality_is_learned(spark):
     rng = random.Random(2)
     texts = [" ".join(_words(rng, 80)) if i % 2 else "BUY!! NOW!! " * 40 for i in range(200)]
