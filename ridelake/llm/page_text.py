@@ -50,6 +50,9 @@ def _frame_name(tag: str, attributes: str) -> str:
 
 def _is_aside(frame: str, in_article: bool) -> bool:
     tag, *names = frame.split(".")
+    if tag in ("html", "body"):
+        # their names tell what the page has somewhere, such as a sidebar
+        return False
     return tag in _ASIDE_TAGS or (tag == "header" and not in_article) or not _ASIDE_NAMES.isdisjoint(names)
 
 
@@ -97,16 +100,18 @@ def article_slot(sizes: dict[str, int]) -> str | None:
     """The frame that holds the article, given how much text lies directly in each frame.
 
     An ``article`` wins over ``main``, and that over others, of which the one with most text is taken.
+    One whose own names are those of another part, as in "comments-open", counts like the others.
     """
     best = None
     for frame, size in sizes.items():
         parts = [p.split(".")[0] for p in frame.split("/")]
-        if any(_is_aside(p, False) for p in frame.split("/")):
-            continue
         marked = 2 if "article" in parts else 1 if "main" in parts else 0
+        own = parts.index("article" if marked == 2 else "main") if marked else -1
+        if any(_is_aside(p, False) for i, p in enumerate(frame.split("/")) if i != own):
+            continue
         if marked:
-            name = "article" if marked == 2 else "main"
-            frame = "/".join(frame.split("/")[: parts.index(name) + 1])
+            frame = "/".join(frame.split("/")[: own + 1])
+            marked *= not _is_aside(frame.split("/")[own], False)
         best = max(best or (-1, -1, ""), (marked, size, frame))
     return best[2] if best else None
 

@@ -21,6 +21,16 @@ def test_pages_keep_the_article_alone(spark):
     assert got[11] == "Text 1 of the page, long enough."
 
 
+def test_pages_whose_names_mention_other_parts_keep_their_article(spark):
+    pages = [
+        "<html><body class='has-sidebar'><nav>x</nav><div class='text'><p>The text.</p></div></body></html>",
+        "<html><body><nav>x</nav><article class='post comments-open'><p>The text.</p></article></body></html>",
+    ]
+    rows = [(i, f"http://{i}.org/", page) for i, page in enumerate(pages)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in found] == ["The text."] * 2
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((60, 16))
