@@ -11,6 +11,9 @@ _FOLDED = np.where(
     _BYTES,
     np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 0x20, 0),
 ).astype(np.uint64)
+#: Bytes of words that white space alone separates: as they are, and with A-Z in lower case.
+SPACED = np.where((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)), 0, _BYTES + 1).astype(np.uint64)
+SPACED_FOLDED = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), SPACED + np.uint64(0x20), SPACED)
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 2**64)
 _CHUNK = 1 << 17
@@ -41,9 +44,9 @@ class _Powers:
         return cls.up[:length], cls.down
 
 
-def _chunk_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _chunk_words(texts: list[bytes], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-    folded = _FOLDED[data]
+    folded = letters[data]
     inside = np.concatenate(([False], folded > 0))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
@@ -54,18 +57,19 @@ def _chunk_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return words, np.diff(np.searchsorted(starts, bounds), prepend=0)
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str | None], letters: np.ndarray = _FOLDED) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of ``texts`` in order, and the number of words of each text.
 
-    Words are runs of letters, digits and non-ASCII characters, with A-Z read
-    as a-z.  A NULL text has no words.
+    ``letters`` gives each byte a number, which is zero for those between words.
+    Unless it is given, words are runs of letters, digits and non-ASCII
+    characters, with A-Z read as a-z.  A NULL text has no words.
     """
     encoded = [(t or "").encode("utf-8", "replace") for t in texts]
     parts, start, length = [], 0, 0
     for i, text in enumerate(encoded):
         length += len(text)
         if length >= _CHUNK or i == len(encoded) - 1:
-            parts.append(_chunk_words(encoded[start : i + 1]))
+            parts.append(_chunk_words(encoded[start : i + 1], letters))
             start, length = i + 1, 0
     if not parts:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
