@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.contamination import contaminated_documents
 from ridelake.llm.language import identify_languages, learn_profiles
+from ridelake.llm.language_model import score_texts
 from ridelake.llm.licenses import find_licenses
 from ridelake.llm.lines import dedupe_lines
 from ridelake.llm.near_duplicates import near_duplicate_classes
@@ -100,3 +101,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality of every document as two views and both together see it, and whether to keep it."""
     scores = score_quality(read_input(spark, root, "documents"), read_input(spark, root, "labels"))
     return scores.withColumn("kept", F.col("score") >= 0.5)
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is by a language model of four fifths of them; the rest are marked as held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
+    docs = read_input(spark, root, "documents", ["doc_id", "text"]).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    return score_texts(docs, docs.where("NOT held_out"))

@@ -44,7 +44,7 @@ class _Powers:
         return cls.up[:length], cls.down
 
 
-def _chunk_words(texts: list[bytes], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _chunk_words(texts: list[bytes], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     folded = letters[data]
     inside = np.concatenate(([False], folded > 0))
@@ -54,11 +54,12 @@ def _chunk_words(texts: list[bytes], letters: np.ndarray) -> tuple[np.ndarray, n
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(folded * up, dtype=np.uint64)))
     words = mixed((sums[ends] - sums[starts]) * down[starts])
     bounds = np.cumsum([len(t) + 1 for t in texts])
-    return words, np.diff(np.searchsorted(starts, bounds), prepend=0)
+    endings = folded[ends - 1] + np.uint64(257) * folded[np.maximum(ends - 2, starts)]
+    return words, np.diff(np.searchsorted(starts, bounds), prepend=0), endings
 
 
-def word_hashes(texts: list[str | None], letters: np.ndarray = _FOLDED) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of ``texts`` in order, and the number of words of each text.
+def word_endings(texts: list[str | None], letters: np.ndarray = _FOLDED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of ``texts`` in order, the number of words of each text, and a number for each word's last two bytes.
 
     ``letters`` gives each byte a number, which is zero for those between words.
     Unless it is given, words are runs of letters, digits and non-ASCII
@@ -72,8 +73,13 @@ def word_hashes(texts: list[str | None], letters: np.ndarray = _FOLDED) -> tuple
             parts.append(_chunk_words(encoded[start : i + 1], letters))
             start, length = i + 1, 0
     if not parts:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+def word_hashes(texts: list[str | None], letters: np.ndarray = _FOLDED) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and numbers of words that ``word_endings`` gives."""
+    return word_endings(texts, letters)[:2]
 
 
 def shingle_hashes(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
