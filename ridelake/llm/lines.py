@@ -141,12 +141,14 @@ def _near_repeats(firsts: DataFrame, docs: DataFrame, work: Workspace, least_wor
         words, at = F.col(f"{side}_words"), F.col(f"{side}.position")
         return F.when(at < 0, words).otherwise(F.concat(F.slice(words, F.lit(1), at), F.slice(words, at + 2, F.size(words))))
 
-    return (
+    repeats = work.save(
         with_words(with_words(pairs, "later"), "earlier")
         .where(remaining("later") == remaining("earlier"))
         .select("later.doc_id", "later.line_no")
         .distinct()
     )
+    work.drop(shared, candidates, lines, missing)
+    return repeats
 
 
 def dedupe_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -162,12 +164,13 @@ def dedupe_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     whose ``doc_id`` is NULL come after all others and are a document for each
     different text.  Only ``doc_id`` and ``text`` are read.
     """
-    return _dedupe(docs, least_words).withColumn("doc_id", F.when(~F.col("doc_id.unnamed"), F.col("doc_id.id")))
+    return _deduped(docs.select("doc_id", "text"), least_words).select(
+        "doc_id", "_text", F.col("_lines").alias("n_lines"), F.col("_dropped").alias("n_dropped")
+    ).withColumnRenamed("_text", "text")
 
 
-def _dedupe(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The result of ``dedupe_lines`` with documents as ``_document`` names them."""
-    docs = docs.select(_document().alias("doc_id"), "text")
+def _kept_lines(docs: DataFrame, least_words: int) -> DataFrame:
+    """``(doc_id, kept)``: the numbers of the lines of each document that are no repeats, blank ones left out."""
     work = Workspace(docs.sparkSession, "lines")
     # counting spaces is much cheaper than cutting every line of the corpus into words
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
@@ -183,23 +186,31 @@ def _dedupe(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
         .select("first.*")
     )
     repeats = _near_repeats(firsts, docs, work, least_words)
-    kept = (
+    kept = work.save(
         firsts.select("doc_id", "line_no").join(repeats, ["doc_id", "line_no"], "left_anti")
         .groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("kept"))
     )
+    work.drop(firsts, repeats)
+    return kept
+
+
+def _deduped(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` with ``_text``, its text without repeated lines, and ``_lines`` and ``_dropped``, which count them.
+
+    The texts move once, to meet the numbers of the lines they keep.
+    """
+    kept = _kept_lines(docs.select(_document().alias("doc_id"), "text"), least_words)
     is_text = lambda line: F.trim(line) != ""
-    blank = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: ~is_text(F.get("lines", i)))
-    rebuilt = F.array_join(F.transform(F.array_sort(F.concat("kept", blank)), lambda i: F.get("lines", i)), "\n")
+    blank = F.filter(F.sequence(F.lit(0), F.size("_split") - 1), lambda i: ~is_text(F.get("_split", i)))
+    rebuilt = F.array_join(F.transform(F.array_sort(F.concat("_kept", blank)), lambda i: F.get("_split", i)), "\n")
     return (
-        docs.join(kept, "doc_id", "left")
-        .select("doc_id", "text", F.coalesce("kept", F.array().cast("array<int>")).alias("kept"), F.split("text", "\n").alias("lines"))
-        .withColumn("n_lines", F.coalesce(F.size(F.filter("lines", is_text)), F.lit(0)).cast("long"))
-        .select(
-            "doc_id",
-            F.when(F.col("n_lines") == F.size("kept"), F.col("text")).otherwise(rebuilt).alias("text"),
-            "n_lines",
-            (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
-        )
+        docs.withColumn("_document", _document())
+        .join(kept.select(F.col("doc_id").alias("_document"), F.col("kept").alias("_kept")), "_document", "left")
+        .withColumn("_kept", F.coalesce("_kept", F.array().cast("array<int>")))
+        .withColumn("_split", F.split("text", "\n"))
+        .withColumn("_lines", F.coalesce(F.size(F.filter("_split", is_text)), F.lit(0)).cast("long"))
+        .withColumn("_dropped", F.col("_lines") - F.size("_kept"))
+        .withColumn("_text", F.when(F.col("_dropped") == 0, F.col("text")).otherwise(rebuilt))
     )
 
 
@@ -208,14 +219,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``n_chars``, where there is one, is counted anew for texts that changed.
     """
-    deduped = _dedupe(docs).distinct().select(F.col("doc_id").alias("_document"), F.col("text").alias("_text"), "n_lines", "n_dropped")
-    changed = F.col("n_dropped") > 0
-    columns = {"text": F.when(changed, F.col("_text")).otherwise(F.col("text"))}
+    changed = F.col("_dropped") > 0
+    columns = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.when(changed, F.length("_text")).otherwise(F.col("n_chars")).cast(dict(docs.dtypes)["n_chars"])
-    return (
-        docs.withColumn("_document", _document()).join(deduped, "_document")
-        .where("n_dropped = 0 OR n_dropped < n_lines")
-        .withColumns(columns)
-        .select(*docs.columns)
-    )
+    return _deduped(docs).where("_dropped = 0 OR _dropped < _lines").withColumns(columns).select(*docs.columns)
