@@ -33,6 +33,8 @@ RARITY_GAIN = 0.05
 #: Pairs that share fewer of their samples than this are not compared; it lies over four standard errors below 0.8.
 LEAST_SHARED = 0.55
 
+#: Texts that are hashed at a time.
+_TEXTS = 64
 _DRAWS = 1 << 16
 _RNG = np.random.default_rng(20)
 _SCALE = _RNG.gamma(2.0, 1.0, _DRAWS).astype(np.float32)
@@ -43,10 +45,12 @@ _MULTIPLIERS = _RNG.integers(0, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) +
 
 def _bags(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct shingles of each text and how often it has them."""
-    hashes, counts = shingle_hashes(texts, SHINGLE_WORDS)
-    ends = np.cumsum(counts)
-    for start, end in zip(ends - counts, ends):
-        yield np.unique(hashes[start:end], return_counts=True)
+    # hashing takes many times the memory of the texts, so few are hashed at a time
+    for first in range(0, len(texts), _TEXTS):
+        hashes, counts = shingle_hashes(texts[first : first + _TEXTS], SHINGLE_WORDS)
+        ends = np.cumsum(counts)
+        for start, end in zip(ends - counts, ends):
+            yield np.unique(hashes[start:end], return_counts=True)
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -101,8 +105,8 @@ def _sampled(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 64):
-                part = batch.iloc[start : start + 64]
+            for start in range(0, len(batch), _TEXTS):
+                part = batch.iloc[start : start + _TEXTS]
                 bags = list(_bags(part["text"].tolist()))
                 full = np.array([len(s) > 0 for s, _ in bags])
                 if not full.any():
@@ -182,10 +186,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     A class holds the documents that links of weighted Jaccard ``similarity``
     or more connect; exact copies are always linked.  A document whose text is
     NULL or has no word is a class of its own; one of fewer than five words is
-    a single shingle.  Rows that share a ``doc_id`` count as one document.  Only
-    the columns ``doc_id`` and ``text`` are read.
+    a single shingle.  Rows that share a ``doc_id`` count as one document.  Rows
+    without one are not compared: they have no class and are kept.  Only the
+    columns ``doc_id`` and ``text`` are read.
     """
-    docs = docs.select("doc_id", "text")
+    every, docs = docs.select("doc_id"), docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     work = Workspace(docs.sparkSession, "near-duplicates")
     weights = shingle_weights(docs)
     sampled = work.save(_sampled(docs, weights))
@@ -210,9 +215,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     work.drop(sampled, groups)
     class_id = F.coalesce("component", "doc_id")
     return (
-        docs.select("doc_id").distinct()
+        every.distinct()
         .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("kept"))
+        .select("doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept"))
     )
 
 
