@@ -120,7 +120,7 @@ def staged_rows(ingested: DataFrame, payment_names: DataFrame, start: datetime,
 
 def stage(spark: SparkSession, tables: IntervalTables, payment_names: DataFrame, start: datetime, end: datetime,
           dedupe_keys: Sequence[str] | None = None) -> Q.CheckReport:
-    """Replace the window in the staging table, then check the staging table.
+    """Replace the window in the staging table, then check the rows of the window.
 
     Staging keeps repeats by default (the checks report them); with
     ``dedupe_keys`` one row per key is kept, the earliest extracted first.
@@ -130,7 +130,8 @@ def stage(spark: SparkSession, tables: IntervalTables, payment_names: DataFrame,
         order = [F.col("extracted_at").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in STAGED_COLUMNS if c not in dedupe_keys]
         rows = dedupe_keep_first(rows, list(dedupe_keys), order)
     replace_time_interval(spark, rows, tables.staging, "pickup_datetime", start, end, "pickup_date")
-    return Q.run_checks(spark, {"staging": read_staged(spark, tables)}, STAGING_CHECKS)
+    replaced = _window(read_table(spark, tables.staging), "pickup_datetime", start, end, "pickup_date")
+    return Q.run_checks(spark, {"staging": replaced.select(*STAGED_COLUMNS)}, STAGING_CHECKS)
 
 
 def daily_rows(staged: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -143,10 +144,11 @@ def daily_rows(staged: DataFrame, start: datetime, end: datetime) -> DataFrame:
 
 
 def report(spark: SparkSession, staged: DataFrame, tables: IntervalTables, start: datetime, end: datetime) -> Q.CheckReport:
-    """Replace the window's dates in the report table, then check it."""
+    """Replace the window's dates in the report table, then check them."""
     rows = daily_rows(staged, start, end)
     replace_time_interval(spark, rows, tables.report, "trip_date", start, end, "trip_date")
-    return Q.run_checks(spark, {"report": read_report(spark, tables)}, REPORT_CHECKS)
+    replaced = read_report(spark, tables).where(F.col("trip_date").isin(days_in_window(start, end)))
+    return Q.run_checks(spark, {"report": replaced}, REPORT_CHECKS)
 
 
 @dataclass

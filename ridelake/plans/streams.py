@@ -21,10 +21,10 @@ from ridelake.plans.catalog import read_input, table_path
 from ridelake.session import configure, new_workspace
 from ridelake.streaming.messages import (
     DECODED_COLUMNS,
-    MESSAGE_SCHEMA,
     is_json_object,
     decode_messages,
     encode_trips,
+    message_number,
     publish,
     quarantined_messages,
     read_message_log,
@@ -227,7 +227,7 @@ def count_long_trips(spark: SparkSession, source: LogSource, target: str, checkp
     configure(spark)
     log = source.stream(spark)
     ok = is_json_object(F.col("payload"))
-    distance = F.nanvl(F.from_json("payload", MESSAGE_SCHEMA)["trip_distance"], F.lit(None).cast("double"))
+    distance = message_number(F.col("payload"), "trip_distance")
     counts = log.agg(
         F.count_if(ok & (distance > threshold)).alias("long_trips"),
         F.count_if(~ok | F.col("payload").isNull()).alias("undecodable"),

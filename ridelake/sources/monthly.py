@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
@@ -12,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.staging import INGESTED_COLUMNS, conform_trips
+from ridelake.session import new_workspace
 
 log = logging.getLogger("ridelake.monthly")
 
@@ -54,28 +56,39 @@ def ingest_month_range(
     """Conformed rows of every monthly file the window ``[start, end)`` needs.
 
     Whole files are read: rows whose pickup lies outside the window are kept
-    here and filtered by staging.  A file that is missing or corrupt, or lacks
-    a needed column, is skipped and reported instead of failing the run.  Each file is conformed on its own
-    before the union, so files whose column types drift still line up.
+    here and filtered by staging.  Each file is conformed on its own, so files
+    whose column types drift still line up, and written to a folder of this run.
+    One that cannot be written to its end, because it is missing, lacks a needed
+    column or holds damaged data, is skipped and reported, and the others load.
     """
     extracted_at = extracted_at or datetime.now(timezone.utc)
-    parts: list[DataFrame] = []
+    landed = new_workspace(spark, "monthly-files")
+    wanted = [
+        (taxi_type, f"{files_root.rstrip('/')}/{file_pattern.format(taxi_type=taxi_type, month=month)}")
+        for taxi_type in taxi_types for month in months_in_window(start, end)
+    ]
+
+    def land(number: int) -> str | None:
+        """Conform one file; the reason if that fails."""
+        taxi_type, path = wanted[number]
+        try:
+            rows = conform_trips(spark.read.parquet(path), taxi_type, extracted_at)
+            rows.select(*INGESTED_COLUMNS).write.parquet(f"{landed}/{number}")
+        except (PySparkException, Py4JJavaError) as exc:
+            # a damaged file surfaces as the plain Java error of the task that read it
+            return str(getattr(exc, "java_exception", exc)).strip().splitlines()[0]
+        return None
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        reasons = list(pool.map(land, range(len(wanted))))
     result = IngestResult(rows=spark.createDataFrame([], INGESTED_SCHEMA))
-    for taxi_type in taxi_types:
-        for month in months_in_window(start, end):
-            path = f"{files_root.rstrip('/')}/{file_pattern.format(taxi_type=taxi_type, month=month)}"
-            try:
-                raw = spark.read.parquet(path)
-                part = conform_trips(raw, taxi_type, extracted_at).select(*INGESTED_COLUMNS)
-                part.schema
-            except (PySparkException, Py4JJavaError) as exc:
-                # a damaged file surfaces as the plain Java error of the task that read its footer
-                reason = str(getattr(exc, "java_exception", exc)).strip().splitlines()[0]
-                log.warning("skipping monthly file %s: %s", path, reason)
-                result.skipped_files.append((path, reason))
-                continue
+    for (_, path), reason in zip(wanted, reasons):
+        if reason is None:
             result.read_files.append(path)
-            parts.append(part)
-    for p in parts:
-        result.rows = result.rows.unionByName(p)
+        else:
+            log.warning("skipping monthly file %s: %s", path, reason)
+            result.skipped_files.append((path, reason))
+    if result.read_files:
+        folders = [f"{landed}/{number}" for number, reason in enumerate(reasons) if reason is None]
+        result.rows = spark.read.schema(INGESTED_SCHEMA).parquet(*folders)
     return result

@@ -85,14 +85,21 @@ def loadable_pages(pages: DataFrame) -> DataFrame:
     ).drop("_stop")
 
 
+def _records() -> F.Column:
+    """The records of a page; NULL for a body that is no JSON array, such as an error message."""
+    records = F.from_json("body", RECORD_SCHEMA, {"allowSingleQuotes": "false"})
+    # a single object would be read as an array of one record
+    return F.when(F.col("body").rlike(r"^\s*\["), F.filter(records, lambda record: record.isNotNull()))
+
+
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """Those of the given pages whose body is no JSON array of records, with their identifying columns."""
-    return pages.where(F.from_json("body", RECORD_SCHEMA).isNull()).drop("body")
+    return pages.where(_records().isNull()).drop("body")
 
 
 def page_records(pages: DataFrame) -> DataFrame:
     """One typed trip row per record of the given pages; repeats kept."""
-    records = pages.select("feed", "page_number", F.inline(F.from_json("body", RECORD_SCHEMA)))
+    records = pages.select("feed", "page_number", F.inline(_records()))
     return records.select(
         "feed",
         F.col("page_number").cast("int").alias("page_number"),

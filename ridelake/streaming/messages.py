@@ -28,6 +28,9 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+#: Strict JSON; only a bare NaN, which some publishers write for a missing number, is let through.
+_STRICT = {"allowSingleQuotes": "false"}
+
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Columns of the landed message log.
@@ -40,6 +43,16 @@ def _no_nan(c: F.Column) -> F.Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def _finite(number: F.Column) -> F.Column:
+    # NaN is larger than any number
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def message_number(payload: F.Column, name: str) -> F.Column:
+    """The number ``name`` of a JSON object; NULL if it is not finite or no number."""
+    return _finite(F.from_json(payload, MESSAGE_SCHEMA, _STRICT)[name])
+
+
 def encode_trips(trips: DataFrame) -> DataFrame:
     """One keyless JSON message (``value``) per green trip row.
 
@@ -76,7 +89,7 @@ def is_json_object(payload: F.Column) -> F.Column:
     # In brackets the payload must parse as a whole: text after an object makes
     # the array malformed, and a second object makes it longer.
     wrapped = F.concat(F.lit("["), payload, F.lit("]"))
-    objects = F.from_json(wrapped, T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    objects = F.from_json(wrapped, T.ArrayType(T.MapType(T.StringType(), T.StringType())), _STRICT)
     return F.coalesce((F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull(), F.lit(False))
 
 
@@ -84,7 +97,7 @@ def decode_messages(log: DataFrame, payload_col: str = "payload", id_col: str =
     """Typed trip rows of the messages whose payload is a JSON object.
 
     A missing field, a null or a value of the wrong type gives NULL in that
-    column only; a bare NaN reads as NULL.  ``event_time`` is the pickup text
+    column only; so does a number that is not finite, such as a bare NaN.  ``event_time`` is the pickup text
     parsed exactly as ``yyyy-MM-dd HH:mm:ss`` (zoned, for watermarks).
     With ``strict`` a payload that is not a JSON object fails the job instead
     of being skipped.
@@ -96,7 +109,7 @@ def decode_messages(log: DataFrame, payload_col: str = "payload", id_col: str =
             )
         )
     parsed = log.where(is_json_object(F.col(payload_col))).select(
-        F.col(id_col).alias("message_id"), F.from_json(F.col(payload_col), MESSAGE_SCHEMA).alias("m"), payload_col
+        F.col(id_col).alias("message_id"), F.from_json(F.col(payload_col), MESSAGE_SCHEMA, _STRICT).alias("m"), payload_col
     )
 
     def text(name: str) -> F.Column:
@@ -110,7 +123,7 @@ def decode_messages(log: DataFrame, payload_col: str = "payload", id_col: str =
         text("lpep_dropoff_datetime").alias("lpep_dropoff_datetime"),
         F.col("m.PULocationID").alias("PULocationID"),
         F.col("m.DOLocationID").alias("DOLocationID"),
-        *[_no_nan(F.col(f"m.{c}")).alias(c) for c in ("passenger_count", "trip_distance", "tip_amount", "total_amount")],
+        *[_finite(F.col(f"m.{c}")).alias(c) for c in ("passenger_count", "trip_distance", "tip_amount", "total_amount")],
     )
 
 
