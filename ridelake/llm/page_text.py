@@ -23,9 +23,11 @@ SUPPORT = 0.5
 #: Pages of a host, and share of them, with one and the same block of text, from which that is template text too.
 FIXED_PAGES, FIXED_SHARE = 10, 0.8
 
+#: Inside a tag, no part may run over the start of another one: then a page full of unclosed tags takes no longer than others.
 _TOKENS = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|title|textarea|select|button)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)""",
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:"(?:[^"<]|<(?![a-zA-Z/!?]))*+"|'(?:[^'<]|<(?![a-zA-Z/!?]))*+'|[^<>])*+)>"""
+    r"""|<[!?/][^<>]*+>|([^<]+|<)""",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -34,17 +36,19 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-#: Elements, and words in class, id or role, of parts that are not the article.
+#: Elements, and whole names in class, id or role, of parts that are not the article.
 _ASIDE_TAGS = frozenset("nav footer aside form dialog".split())
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsored promo menu nav navbar navigation breadcrumb breadcrumbs sidebar "
-    "footer comment comments disqus cookie cookies consent notice popup modal newsletter subscribe share social related "
-    "widget search login pagination".split()
+    "footer comment comments responses disqus cookie cookies consent notice popup modal newsletter subscribe share social related "
+    "widget search login pagination site-header site-footer site-nav main-nav main-menu side-bar cookie-banner cookie-notice "
+    "ad-slot ad-banner ad-container share-buttons social-links related-posts related-articles newsletter-signup comment-list "
+    "comments-area comments-section post-comments reader-comments user-comments".split()
 )
 
 
 def _frame_name(tag: str, attributes: str) -> str:
-    names = {word for found in _NAMES.findall(attributes) for word in re.findall(r"[a-z]+", "".join(found).lower())}
+    names = {name for found in _NAMES.findall(attributes) for name in re.findall(r"[^\s./]+", "".join(found).lower())}
     return ".".join([tag, *sorted(names)])
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
-from ridelake.llm.page_text import extract_pages
+from ridelake.llm.page_text import extract_pages, extract_text
 from ridelake.llm.personal_data import personal_spans
 from ridelake.llm.vectors import linked_vectors
 
@@ -31,6 +32,21 @@ def test_pages_whose_names_mention_other_parts_keep_their_article(spark):
     assert [r["text"] for r in found] == ["The text."] * 2
 
 
+def test_names_count_as_a_whole_and_broken_tags_stay_out_of_the_text():
+    # pages made up for the test, some of them broken
+    pages = {
+        "<div class='layout with-sidebar'><article><p>The text.</p></article></div>": "The text.",
+        "<article><p>a</p><section id='search-algorithms'>b</section><div class='share-prices'>c</div></article>": "a\nb\nc",
+        "<article><p>a</p><div class='responses'>Me too</div><div class='post reader-comments'>And me</div></article>": "a",
+        "<article><p class='x>a</p><p>b <a title='1 < 2'>c</a></p></article>": "a\nb c",
+    }
+    assert [extract_text(page) for page in pages] == list(pages.values())
+    for broken in ("<a ", "<a '", "</", "<!"):
+        start = time.monotonic()
+        extract_text(broken * 200_000)
+        assert time.monotonic() - start < 20
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((60, 16))
