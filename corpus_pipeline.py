@@ -20,7 +20,13 @@ from ridelake.llm.workspace import Workspace
 from ridelake.plans.catalog import read_input
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Send Python workers 1,000 rows at a time: whole documents are large, and workers keep the memory that they once took."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _limit_batches(spark)
     return keep_identified(docs)
 
 
@@ -29,6 +35,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -37,6 +44,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _limit_batches(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_documents(docs, model).drop("decoded")
 
