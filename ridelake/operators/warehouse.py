@@ -209,3 +209,32 @@ def trips_in_months(revenue: DataFrame, service_type: str, first_month: str, las
         (F.col("service_type") == service_type)
         & F.col("revenue_month").between(F.lit(first_month).cast("date"), F.lit(last_month).cast("date"))
     ).agg(F.sum("total_monthly_trips").cast("bigint").alias("total_trips"))
+
+
+def revenue_groups(fact: DataFrame) -> DataFrame:
+    """Trips and revenue by pickup borough and zone, month and service, the smallest groups of the subtotal report."""
+    return fact.groupBy(
+        "pickup_borough", F.coalesce("pickup_zone", F.lit("Unknown Zone")).alias("pickup_zone"),
+        month_start("pickup_datetime").cast("date").alias("revenue_month"), "service_type",
+    ).agg(F.count("*").alias("trips"), F.sum("total_amount").alias("total_amount"))
+
+
+def revenue_subtotals(groups: DataFrame) -> DataFrame:
+    """The groups of :func:`revenue_groups` with all their subtotals and the grand total.
+
+    ``place_level`` and ``all_months`` tell a subtotal from a group whose borough,
+    zone or month is NULL; ``service_type`` is NULL for all services together.
+    """
+    places = [["pickup_borough", "pickup_zone"], ["pickup_borough"], []]
+    sets = [[*place, *month, *service] for place in places for month in (["revenue_month"], []) for service in (["service_type"], [])]
+    listed = ", ".join(f"({', '.join(names)})" for names in sets)
+    # without any trip the grand total would still be a group
+    return groups.sparkSession.sql(
+        f"""
+        SELECT CASE WHEN grouping(pickup_borough) = 1 THEN 'all' WHEN grouping(pickup_zone) = 1 THEN 'borough' ELSE 'zone' END AS place_level,
+               pickup_borough, pickup_zone, grouping(revenue_month) = 1 AS all_months, revenue_month, service_type,
+               sum(trips) AS trips, CAST(sum(total_amount) AS DECIMAL(28,3)) AS total_amount
+        FROM {{groups}} GROUP BY GROUPING SETS ({listed}) HAVING sum(trips) > 0
+        """,
+        groups=groups,
+    )

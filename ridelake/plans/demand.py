@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.operators import outliers
 from ridelake.operators.forecast import forecast_pickups
 from ridelake.operators.staging import dim_zones
 from ridelake.operators.tables import read_table, replace_table
@@ -18,6 +19,7 @@ from ridelake.plans.warehouse import TRIP_FACT_SQL, trip_fact_rows
 from ridelake.session import new_workspace
 
 FORECAST_WEEK = datetime(2024, 6, 24)
+JUDGED_FROM, JUDGED_TO = datetime(2024, 1, 29), datetime(2024, 7, 1)
 
 
 def _fact_columns(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -46,6 +48,11 @@ def trips_under_way(spark: SparkSession, root: str) -> DataFrame:
     return spans_under_way(read_table(spark, path))
 
 
+def unusual_hours(spark: SparkSession, root: str, start: datetime = JUDGED_FROM, end: datetime = JUDGED_TO) -> DataFrame:
+    """Hours in which a zone had far more or fewer trips than on the 28 days before."""
+    return outliers.unusual_hours(trip_fact_rows(spark, root), dim_zones(read_input(spark, root, "taxi_zones")), start, end)
+
+
 WAITS_FOR_NEXT_PICKUP_SQL = f"""
 WITH fact AS ({TRIP_FACT_SQL})
 SELECT t.trip_id, t.dropoff_location_id, t.dropoff_datetime, min(n.pickup_datetime) AS next_pickup_datetime,
@@ -71,3 +78,22 @@ changes AS (
 )
 SELECT pickup_location_id, from_time, until_time, trips::BIGINT AS trips FROM spans WHERE trips > 0
 """
+
+UNUSUAL_HOURS_SQL = f"""
+WITH counts AS (
+  SELECT pickup_location_id AS location_id, date_trunc('hour', pickup_datetime) AS hour_start, count(*) AS trips
+  FROM ({TRIP_FACT_SQL}) GROUP BY ALL
+), grid AS (
+  SELECT LocationID AS location_id, h AS hour_start, coalesce(trips, 0) AS trips
+  FROM taxi_zones CROSS JOIN range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-07-01', INTERVAL '1 hour') r(h)
+  LEFT JOIN counts c ON c.location_id = LocationID AND c.hour_start = h
+), framed AS (
+  SELECT *, list(trips) OVER (PARTITION BY location_id, hour(hour_start) ORDER BY hour_start ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS past
+  FROM grid
+), usual AS (
+  SELECT *, list_aggregate(past, 'median') AS usual_trips FROM framed WHERE hour_start >= TIMESTAMP '2024-01-29'
+), judged AS (
+  SELECT *, list_aggregate(list_transform(past, lambda x: abs(x - usual_trips)), 'median') AS spread FROM usual
+)
+SELECT location_id, hour_start, trips, usual_trips, spread FROM judged WHERE abs(trips - usual_trips) > 3 * greatest(spread, 1)
+"""

@@ -29,6 +29,8 @@ from ridelake.operators.warehouse import (
     clean_trips,
     dim_vendors,
     monthly_zone_revenue,
+    revenue_groups,
+    revenue_subtotals,
     trip_fact,
     trips_in_months,
     union_services,
@@ -186,6 +188,13 @@ def monthly_revenue_rows(spark: SparkSession, root: str) -> DataFrame:
     return monthly_zone_revenue(trip_fact_rows(spark, root))
 
 
+def zone_revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """One revenue report with every subtotal by place, month and service."""
+    path = new_workspace(spark, "warehouse") + "/revenue_groups"
+    replace_table(revenue_groups(trip_fact_rows(spark, root)), path)
+    return revenue_subtotals(read_table(spark, path))
+
+
 # ------------------------------------------------------------- fact loads
 
 def load_fact(spark: SparkSession, rows: DataFrame, fact_path: str, high_water: bool = True) -> None:
@@ -463,6 +472,23 @@ LEFT JOIN taxi_zones pz ON i.pickup_location_id = pz.LocationID
 LEFT JOIN taxi_zones dz ON i.dropoff_location_id = dz.LocationID
 """
 
+ZONE_REVENUE_SUBTOTALS_SQL = f"""
+WITH trips AS (
+  SELECT pickup_borough, coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, date_trunc('month', pickup_datetime)::DATE AS revenue_month,
+         service_type, total_amount
+  FROM ({TRIP_FACT_SQL})
+)
+SELECT CASE WHEN grouping(pickup_borough) = 1 THEN 'all' WHEN grouping(pickup_zone) = 1 THEN 'borough' ELSE 'zone' END AS place_level,
+       pickup_borough, pickup_zone, grouping(revenue_month) = 1 AS all_months, revenue_month, service_type,
+       count(*) AS trips, sum(total_amount)::DECIMAL(28,3) AS total_amount
+FROM trips
+GROUP BY GROUPING SETS (
+  (pickup_borough, pickup_zone, revenue_month, service_type), (pickup_borough, pickup_zone, revenue_month),
+  (pickup_borough, pickup_zone, service_type), (pickup_borough, pickup_zone),
+  (pickup_borough, revenue_month, service_type), (pickup_borough, revenue_month), (pickup_borough, service_type), (pickup_borough),
+  (revenue_month, service_type), (revenue_month), (service_type), ())
+"""
+
 ZONE_PAIR_DURATIONS_SQL = f"""
 SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, coalesce(dropoff_zone, 'Unknown Zone') AS dropoff_zone,
        date_trunc('month', pickup_datetime)::DATE AS pickup_month, count(*) AS trips,
