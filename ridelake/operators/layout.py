@@ -1,11 +1,11 @@
-"""Physical layouts for trip tables: evenly sized files, and date partitions
-ordered by a clustering column."""
+"""Physical layouts for trip tables: evenly sized files, date partitions ordered
+by a clustering column, and files that each hold a small range of two columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -57,3 +57,30 @@ def write_partitioned_clustered(
 def rows_per_partition(written: DataFrame, partition_name: str) -> DataFrame:
     """Rows per partition value of a written, partitioned dataset."""
     return written.groupBy(partition_name).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def interleaved_bits(first: str, second: str, bits: int = 31) -> Column:
+    """A number whose bits come in turn from two integer columns, so that close pairs of values get close numbers."""
+    def spread(column: str, offset: int) -> list[Column]:
+        value = F.coalesce(F.col(column), F.lit(0)).cast("long")
+        return [F.shiftleft(F.shiftright(value, bit).bitwiseAND(F.lit(1)), 2 * bit + offset) for bit in range(bits)]
+
+    return sum(spread(first, 1) + spread(second, 0), F.lit(0).cast("long"))
+
+
+def write_by_two_columns(df: DataFrame, path: str, first: str, second: str, spread_by: str, file_rows: int = 1_000_000, page_rows: int = 2_000) -> None:
+    """Write ``df`` so that a filter on either of two integer columns reads a small part of the table.
+
+    Rows are ordered along a curve through both columns.  Each file, and each
+    page in it, then covers a small range of both, and readers skip those whose
+    statistics rule a value out.  Rows of one pair of values are dealt by
+    ``spread_by``, so a frequent pair does not end up in one task.
+    """
+    order = ["_curve", first, second, spread_by]
+    (
+        df.withColumn("_curve", interleaved_bits(first, second))
+        .repartitionByRange(*order).sortWithinPartitions(*order).drop("_curve")
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", file_rows).option("parquet.page.row.count.limit", page_rows)
+        .parquet(path)
+    )

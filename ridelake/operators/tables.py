@@ -104,7 +104,8 @@ def _partition_dir(column: str, value: object) -> str:
     return f"{column}={value.isoformat() if isinstance(value, (date, datetime)) else value}"
 
 
-def _in_partitions(column: str, values: Sequence[object]) -> F.Column:
+def in_partitions(column: str, values: Sequence[object]) -> F.Column:
+    """Whether ``column`` is one of ``values``, which may hold None for NULL."""
     non_null = [v for v in values if v is not None]
     cond = F.col(column).isin(non_null) if non_null else F.lit(False)
     if any(v is None for v in values):
@@ -330,7 +331,7 @@ def replace_time_interval(
     new = rows.where(in_window)
     touched = days_in_window(start, end)
     if table_exists(spark, path):
-        old = read_table(spark, path).where(_in_partitions(partition_col, touched))
+        old = read_table(spark, path).where(in_partitions(partition_col, touched))
         old = _as_partition_of(old, rows, partition_col)
         new = old.where(~in_window | F.col(ts_col).isNull()).unionByName(new)
     overwrite_partitions(spark, new, path, partition_col, touched)
@@ -350,6 +351,33 @@ def delete_insert(
         replace_table(batch, path, [partition_col])
         return
     touched = _partition_values(batch, partition_col)
-    old = read_table(spark, path).where(_in_partitions(partition_col, touched))
+    old = read_table(spark, path).where(in_partitions(partition_col, touched))
     kept = _as_partition_of(old, batch, partition_col).join(batch.select(*keys).distinct(), list(keys), "left_anti")
     overwrite_partitions(spark, kept.unionByName(batch), path, partition_col, touched)
+
+
+def correct_rows(
+    spark: SparkSession, rows: DataFrame, path: str, key: str, partition_col: str, touched: Sequence[object], within: F.Column
+) -> DataFrame:
+    """Make the table's rows that are ``within`` a condition, in the partitions ``touched``, exactly ``rows``.
+
+    Returns ``(key, old, new)`` for every key gained, lost or held with another
+    value; ``old`` and ``new`` are whole rows or NULL.  Only partitions with
+    such a key are written.  Doing it again changes nothing and returns no rows.
+    ``key`` is unique, and ``partition_col`` is a function of it.
+    """
+    finish_rewrites(spark, path)
+    table = _as_partition_of(read_table(spark, path), rows, partition_col)
+    whole = F.struct(*table.columns)
+    old = table.where(in_partitions(partition_col, touched) & within).select(key, whole.alias("old"))
+    differing = old.join(rows.select(key, whole.alias("new")), key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    # written out first, since the table they come from is about to change
+    changes_path = new_workspace(spark, "changes")
+    replace_table(differing, changes_path)
+    changes = read_table(spark, changes_path)
+    place = F.coalesce(F.col(f"new.{partition_col}"), F.col(f"old.{partition_col}")).alias(partition_col)
+    changed = _partition_values(changes.select(place), partition_col)
+    if changed:
+        kept = table.where(in_partitions(partition_col, changed)).join(changes.select(key), key, "left_anti")
+        overwrite_partitions(spark, kept.unionByName(changes.where("new IS NOT NULL").select("new.*")), path, partition_col, changed)
+    return changes

@@ -1,4 +1,4 @@
-"""Where and when taxis are wanted: jobs over the trip fact.
+"""Where and when taxis are wanted, and what a ride will cost: jobs over the trip fact.
 
 The reference SQL constants state each exact result for DuckDB over the input tables.
 """
@@ -10,6 +10,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import outliers
+from ridelake.operators.centrality import central_locations
+from ridelake.operators.fares import estimate_fares
 from ridelake.operators.forecast import forecast_pickups
 from ridelake.operators.staging import dim_zones
 from ridelake.operators.tables import read_table, replace_table
@@ -20,6 +22,7 @@ from ridelake.session import new_workspace
 
 FORECAST_WEEK = datetime(2024, 6, 24)
 JUDGED_FROM, JUDGED_TO = datetime(2024, 1, 29), datetime(2024, 7, 1)
+FARES_FROM, FARES_TO = datetime(2024, 6, 1), datetime(2024, 7, 1)
 
 
 def _fact_columns(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -53,6 +56,18 @@ def unusual_hours(spark: SparkSession, root: str, start: datetime = JUDGED_FROM,
     return outliers.unusual_hours(trip_fact_rows(spark, root), dim_zones(read_input(spark, root, "taxi_zones")), start, end)
 
 
+def fare_estimates(spark: SparkSession, root: str, start: datetime = FARES_FROM, end: datetime = FARES_TO) -> DataFrame:
+    """What every trip of a month should cost by the trips before it, beside its fare."""
+    return estimate_fares(_fact_columns(spark, root, "trip_id", "pickup_datetime", "trip_distance", "fare_amount"), start, end)
+
+
+def central_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Every zone with a score for the traffic it gets from zones that are busy destinations themselves."""
+    zones = dim_zones(read_input(spark, root, "taxi_zones")).select("location_id", "zone")
+    scores = central_locations(trip_fact_rows(spark, root), zones, new_workspace(spark, "demand"))
+    return zones.join(scores, "location_id")
+
+
 WAITS_FOR_NEXT_PICKUP_SQL = f"""
 WITH fact AS ({TRIP_FACT_SQL})
 SELECT t.trip_id, t.dropoff_location_id, t.dropoff_datetime, min(n.pickup_datetime) AS next_pickup_datetime,

@@ -12,19 +12,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelake.functions import month_start
 from ridelake.operators import quality as Q
 from ridelake.operators.lookups import join_pickup_zone
 from ridelake.operators.staging import dim_zones, stage_fhv, stage_green, stage_yellow
 from ridelake.operators.tables import (
     append_table,
+    correct_rows,
     finish_rewrites,
+    in_partitions,
     load_after_high_water,
     merge_upsert,
+    overwrite_partitions,
     read_table,
     replace_table,
 )
 from ridelake.operators.warehouse import (
     FACT_COLUMNS,
+    REVENUE_COLUMNS,
     best_zone_month,
     clean_trips,
     dim_vendors,
@@ -252,6 +257,24 @@ def build_monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     return revenue
 
 
+def refresh_revenue_months(spark: SparkSession, batch: DataFrame, fact_path: str, revenue_path: str) -> DataFrame:
+    """Correct the revenue table after ``batch`` was merged into the fact, and return all of it.
+
+    Months in which the batch has trips are summed again from the fact's
+    partitions of these months; the others are neither read nor written.
+    The revenue table is partitioned by ``revenue_month``.
+    """
+    finish_rewrites(spark, fact_path)
+    finish_rewrites(spark, revenue_path)
+    # one value a month, however many trips there are
+    months = [row[0] for row in batch.select(month_start("pickup_datetime")).distinct().collect()]
+    fact = read_table(spark, fact_path).withColumn("_month", month_start("pickup_date")).where(in_partitions("_month", months))
+    if months:
+        overwrite_partitions(spark, monthly_zone_revenue(fact), revenue_path, "revenue_month", months)
+    revenue = read_table(spark, revenue_path)
+    return revenue.withColumn("revenue_month", F.col("revenue_month").cast("date")).select(*REVENUE_COLUMNS)
+
+
 def dim_zones_table(spark: SparkSession, root: str) -> DataFrame:
     """Zone dimension with unique, not-null location ids."""
     zones = dim_zones(read_input(spark, root, "taxi_zones"))
@@ -608,6 +631,31 @@ def fact_rows_for_months(spark: SparkSession, root: str, year: int, months, carr
     return trip_fact(cleaned, read_input(spark, root, "taxi_zones"), extra)
 
 
+def apply_restated_file(spark: SparkSession, root: str, source_file: str, restated: DataFrame, fact_path: str) -> DataFrame:
+    """Bring the fact up to date with a yellow monthly file that was published again; return the trips that changed.
+
+    ``restated`` has all rows of the new file.  The fact then is what a full
+    build gives with them in place of the old file's: a trip that another file
+    delivers too stays, with the values that win then.  Only the pickup dates of
+    the two versions are built again, and only dates with a change are written.
+    """
+    configure(spark)
+    yellow = read_input(spark, root, "yellow_trips")
+    replaced = F.col("source_file").eqNullSafe(F.lit(source_file))
+    day = F.to_date("tpep_pickup_datetime").alias("day")
+    days = [row[0] for row in yellow.where(replaced).select(day).unionByName(restated.select(day)).distinct().collect()]
+    delivered = yellow.where(~replaced).unionByName(restated).select("*", day).where(in_partitions("day", days)).drop("day")
+    no_green = stage_green(read_input(spark, root, "green_trips")).where(F.lit(False))
+    cleaned = clean_trips(union_services(no_green, stage_yellow(delivered)), read_input(spark, root, "payment_types"))
+    rows = trip_fact(cleaned, read_input(spark, root, "taxi_zones")).withColumn("pickup_date", F.to_date("pickup_datetime"))
+    changes = correct_rows(spark, rows, fact_path, "trip_id", "pickup_date", days, F.col("service_type") == "Yellow")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return changes.select(
+        "trip_id", change.alias("change"),
+        F.col("old.total_amount").alias("old_total_amount"), F.col("new.total_amount").alias("new_total_amount"),
+    )
+
+
 def incremental_fact_by_month(spark: SparkSession, root: str, year: int = 2024, months=range(1, 7), fact_path: str | None = None) -> DataFrame:
     """Load the fact one monthly file at a time, each run above the stored high-water mark.
 
