@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.llm.batches import add_computed
 from ridelake.llm.workspace import send_package
 
 PROFILE_SIZE = 300
@@ -120,16 +121,10 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     A text that is NULL or has no letter is ``und`` with score 0, as is every
     text when no language was learned.  Of languages that fit equally well the
-    first in the alphabet is taken.
+    first in the alphabet is taken.  Rows without a ``doc_id`` are judged like others.
     """
-    send_package(docs.sparkSession)
-
-    def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [profiles.identify(text) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]})
-
-    return docs.select("doc_id", "text").mapInPandas(identify, "doc_id long, lang_pred string, score double")
+    identify = lambda texts: list(zip(*map(profiles.identify, texts)))
+    return add_computed(docs, ["doc_id"], ["text"], identify, "lang_pred string, score double")
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:

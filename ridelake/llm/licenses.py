@@ -16,6 +16,7 @@ from importlib import resources
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelake.llm.shingles import shingle_hashes, word_hashes
 from ridelake.llm.workspace import send_package
@@ -165,7 +166,8 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] | None = None, c
     words is reported, then the one covered best, then the first by name.  Case
     and punctuation do not matter.  Spans count characters, the end excluded.
     Texts that are NULL or have no notice give no row.  Repeated rows are
-    reported repeatedly.  Only ``doc_id`` and ``text`` are read.
+    reported repeatedly.  Rows without a ``doc_id`` are searched like
+    others.  Only ``doc_id`` and ``text`` are read.
     """
     send_package(docs.sparkSession)
     templates = common_templates() if templates is None else templates
@@ -230,4 +232,8 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] | None = None, c
                 rows += [(doc["doc_id"], *notice) for notice in notices(doc["text"], runs[start : ends[owner]], places)]
             yield pd.DataFrame(rows, columns=["doc_id", "license", "coverage", "start", "end"])
 
-    return docs.select("doc_id", "text").mapInPandas(scan, "doc_id long, license string, coverage double, start long, end long")
+    # ids travel as text, since pandas would turn those beside a NULL into floating-point numbers
+    found = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
+        scan, "doc_id string, license string, coverage double, start long, end long"
+    )
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

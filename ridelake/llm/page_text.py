@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.batches import add_computed
 from ridelake.llm.workspace import Workspace
 
 #: Share of a host's pages on which an element must occur to belong to the template.
@@ -163,7 +164,7 @@ def page_templates(pages: DataFrame) -> DataFrame:
                 rows += [(host, page_id, None, text, 1, 0) for text in outside]
             yield pd.DataFrame(rows, columns=["host", "page_id", "frame", "text", "uses", "size"])
 
-    found = pages.mapInPandas(tokens, "host string, page_id long, frame string, text string, uses long, size long")
+    found = pages.mapInPandas(tokens, "host string, page_id string, frame string, text string, uses long, size long")
     counted = found.groupBy("host", "frame", "text").agg(
         F.count("*").alias("pages"),
         F.bit_xor(F.xxhash64("page_id", "uses")).alias("occurrences"),
@@ -190,22 +191,21 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Pages are grouped by the host in ``url``; those without one share a
     template.  A NULL or empty page has no text.  Character references are
     decoded, white space in a block becomes one space, and blocks stand on lines
-    of their own in page order.  Repeated rows are extracted alike.
+    of their own in page order.  Repeated rows are extracted alike, and rows
+    without a ``page_id`` like others.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     work = Workspace(pages.sparkSession, "pages")
-    templates = work.save(page_templates(pages.select("host", "page_id", "html")))
+    templates = work.save(page_templates(pages.select("host", F.col("page_id").cast("string").alias("page_id"), "html")))
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extract(hosts: list, htmls: list, framed: list, repeated: list) -> list[list[str]]:
         slots: dict[str, tuple[str | None, frozenset[str]]] = {}
-        for batch in batches:
-            texts = []
-            for host, page, frames, fixed in zip(batch["host"], batch["html"], batch["frames"], batch["fixed"]):
-                if host not in slots:
-                    sizes = {f["frame"]: f["size"] for f in (frames if frames is not None else [])}
-                    slots = {host: (article_slot(sizes), frozenset(fixed if fixed is not None else []))} | dict(list(slots.items())[:999])
-                texts.append(extract_text(page, *slots[host]))
-            yield batch[["page_id", "url"]].assign(text=texts)
-
-    return pages.join(templates, "host", "left").mapInPandas(extract, "page_id long, url string, text string")
+        texts = []
+        for host, page, frames, fixed in zip(hosts, htmls, framed, repeated):
+            if host not in slots:
+                slots[host] = article_slot({f["frame"]: f["size"] for f in frames or []}), frozenset(fixed or [])
+            texts.append(extract_text(page, *slots[host]))
+        return [texts]
+
+    return add_computed(pages.join(templates, "host", "left"), ["page_id", "url"], ["host", "html", "frames", "fixed"], extract, "text string", rows=256)

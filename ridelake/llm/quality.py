@@ -146,6 +146,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has ``doc_id`` and ``quality``, 0 or 1; a NULL label counts as none.
     Training takes a bounded sample, in an order that only depends on the ids.
     Without labels every score is NULL.  A NULL text is scored like an empty one.
+    Rows without a ``doc_id`` are scored, but never learned from.
     """
     send_package(docs.sparkSession)
     docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
@@ -157,7 +158,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     sample = docs.join(F.broadcast(chosen), "doc_id").toPandas().sort_values("doc_id", ignore_index=True)
     marked = sample["quality"].notna()
-    schema = "doc_id long, text_score double, metadata_score double, score double"
+    # as text, since pandas would turn ids beside a NULL into floating-point numbers
+    schema = "doc_id string, text_score double, metadata_score double, score double"
     if not marked.any():
         return docs.selectExpr("doc_id", *(f"CAST(NULL AS DOUBLE) AS {c}" for c in ("text_score", "metadata_score", "score")))
     model = co_train(sample[marked].reset_index(drop=True), sample[~marked].reset_index(drop=True))
@@ -167,4 +169,5 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             scores = model.score(batch)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_score": scores[:, 0], "metadata_score": scores[:, 1], "score": scores[:, 2]})
 
-    return docs.mapInPandas(score, schema)
+    scored = docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(score, schema)
+    return scored.withColumn("doc_id", F.col("doc_id").cast("long"))

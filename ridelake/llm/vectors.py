@@ -28,6 +28,8 @@ BLOCK = 1024
 LEAST_BITS = 6
 #: Code bits on which the agreement of pairs is measured, at least.
 MEASURED_BITS = 512
+#: More tables than this are not worth moving.
+MOST_TABLES = 1000
 
 
 def bound_pairs(sample: np.ndarray, centre: np.ndarray, cosine: float, random: bool, count: int = 1000) -> tuple[np.ndarray, np.ndarray]:
@@ -62,14 +64,17 @@ def table_layout(rows: int, bound: list[np.ndarray], others: np.ndarray, recall:
     each as the share of code bits in which a pair agrees.  Every kind is
     brought together with a chance of ``recall``.  Longer entries keep groups
     small but take more tables; the layout that moves the fewest vectors wins.
+    Where codes cannot tell near pairs from others, as among few vectors that are
+    all alike, entries have no bits: all vectors share one, and are compared in blocks.
     """
-    best = (math.inf, 0, 0)
+    best = (math.inf, 0, 1)
     for bits in range(LEAST_BITS, 33):
         copies = 1 + rows * np.mean(others**bits) / BLOCK
         tables = 1
-        while tables * copies < best[0] and min(np.mean(1 - (1 - same**bits) ** tables) for same in bound) < recall:
+        while tables <= MOST_TABLES and tables * copies < best[0] and min(np.mean(1 - (1 - same**bits) ** tables) for same in bound) < recall:
             tables += 1
-        best = min(best, (tables * copies, bits, tables))
+        if tables <= MOST_TABLES:
+            best = min(best, (tables * copies, bits, tables))
     return best[1:]
 
 
@@ -105,12 +110,13 @@ def linked_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     ``cosine``.  Vectors that are NULL or zero, or hold a NULL or non-finite
     component, and vectors of different length link with nothing.  Equal
     vectors link like any others.  A row repeated under one id counts once.
+    Rows without an id are one row of the result and link with nothing.
     Only ``vec_id`` and ``embedding`` are read.
     """
     rows = embeddings.select("vec_id", "embedding")
     work = Workspace(rows.sparkSession, "vectors")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    valid = rows.where(finite & F.exists("embedding", lambda x: x != 0)).dropDuplicates(["vec_id"])
+    valid = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).dropDuplicates(["vec_id"])
     total, width = valid.agg(F.count("*"), F.max(F.size("embedding"))).first()
     ids = rows.select("vec_id").distinct()
     if total < 2:
@@ -128,7 +134,7 @@ def linked_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     bound = [agreement(*bound_pairs(sample, centre, cosine, random)) for random in (False, True)]
     mixed = np.random.default_rng(3).permutation(sample)[:4000]
     bits, tables = table_layout(total, bound, agreement(mixed, np.roll(mixed, 1, axis=0)))
-    needed = math.ceil(bits * tables / width)
+    needed = max(1, math.ceil(bits * tables / width))
     rotations = rotations[:needed] + [fit_rotation(sample - centre, seed) for seed in range(len(rotations), needed)]
     powers = 1 << np.arange(bits, dtype=np.int64)
 
@@ -170,6 +176,6 @@ def linked_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
             "vec_id",
             F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
             component.alias("component_id"),
-            (component == F.col("vec_id")).alias("kept"),
+            component.eqNullSafe(F.col("vec_id")).alias("kept"),
         )
     )
