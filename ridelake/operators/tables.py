@@ -48,9 +48,13 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
     return reader.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Full refresh: the table becomes exactly ``df``."""
-    if partition_by:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), gathered: bool = False) -> None:
+    """Full refresh: the table becomes exactly ``df``.
+
+    Rows are first brought together by partition, unless they are ``gathered``:
+    the rows of one partition already sit in few tasks.
+    """
+    if partition_by and not gathered:
         df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
@@ -66,10 +70,10 @@ def _keep_columns(df: DataFrame, path: str, partition_by: Sequence[str]) -> None
         df.limit(0).drop(*partition_by).write.mode("overwrite").parquet(folder)
 
 
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add ``df``'s rows; running it twice adds them twice."""
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), gathered: bool = False) -> None:
+    """Add ``df``'s rows; running it twice adds them twice.  ``gathered`` as in :func:`replace_table`."""
     finish_rewrites(df.sparkSession, path)
-    if partition_by:
+    if partition_by and not gathered:
         df = df.hint("rebalance", *partition_by)
     w = df.write.mode("append")
     if partition_by:
@@ -225,6 +229,7 @@ def merge_upsert(
     keys: Sequence[str],
     partition_col: str,
     reject_duplicate_keys: bool = True,
+    gathered: bool = False,
 ) -> None:
     """Replace target rows whose key is in ``batch`` and insert the rest.
 
@@ -236,14 +241,16 @@ def merge_upsert(
     receives batch rows, so none is emptied.
     Columns new in ``batch`` are added to the table; older rows read them as
     NULL.  A batch that repeats a key is rejected before anything is written.
+    ``gathered`` as in :func:`replace_table`.
     """
     finish_rewrites(spark, path)
     if not reject_duplicate_keys and not partition_dirs(spark, path, partition_col):
         # A new table and a batch trusted to be unique: write it straight in.
-        replace_table(batch, path, [partition_col])
+        replace_table(batch, path, [partition_col], gathered)
         return
     staging = new_workspace(spark, "merge-batch")
-    batch.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    rows = batch if gathered else batch.hint("rebalance", partition_col)
+    rows.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     try:
         touched = partition_dirs(spark, staging, partition_col)
         existing = partition_dirs(spark, path, partition_col)

@@ -114,26 +114,40 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Col
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
-def clean_trips(unioned: DataFrame, payment_types: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def clean_trips(
+    unioned: DataFrame, payment_types: DataFrame, extra: Sequence[str] = (), by_time: bool = False, held: DataFrame | None = None
+) -> DataFrame:
     """Keyed, deduplicated trips with their payment description (22 columns).
 
     ``payment_type`` becomes ``coalesce(payment_type, 0)``; the description is
     ``Unknown`` for a code with no lookup row.  Per trip key the row with the
     earliest dropoff is kept (NULL dropoffs last), remaining ties going to the
     row smallest in the other columns in output order.
+
+    With ``by_time`` each task gets the trips of a range of pickup times, so
+    that a table partitioned by pickup date can be written without moving them
+    again.  Trips whose key is in ``held``, a table with the key's columns, are
+    left out.
     """
-    keyed = unioned.withColumns(
-        {
-            "payment_type": F.coalesce(F.col("payment_type"), F.lit(0)),
-            "trip_id": surrogate_key(*TRIP_KEY),
-        }
-    )
+    keyed = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
     tie_break = [c for c in CLEANED_COLUMNS if c not in ("trip_id", "payment_type_description")] + list(extra)
     order = [F.col("dropoff_datetime").asc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in tie_break if c != "dropoff_datetime"
     ]
+    if held is not None:
+        # a held row comes first among those of its key, and goes in the end
+        keyed = keyed.withColumn("_held", F.lit(False)).unionByName(
+            held.select(*TRIP_KEY, F.lit(True).alias("_held")), allowMissingColumns=True
+        )
+        order = [F.col("_held").desc(), *order]
+    if by_time:
+        keyed = keyed.repartitionByRange("pickup_datetime", *(c for c in TRIP_KEY if c != "pickup_datetime"))
     # by the key itself, not its hash, so that filters on key columns reach the scans
     deduped = dedupe_keep_first(keyed, TRIP_KEY, order)
+    if held is not None:
+        deduped = deduped.where(~F.col("_held"))
+    # the id is long and hardly compresses, so only trips that stay get one
+    deduped = deduped.withColumn("trip_id", surrogate_key(*TRIP_KEY))
     return join_payment_description(deduped, payment_types).select(*CLEANED_COLUMNS, *extra)
 
 

@@ -128,8 +128,8 @@ def unioned_trips(spark: SparkSession, root: str) -> DataFrame:
     return _unioned(spark, root)
 
 
-def _cleaned(spark: SparkSession, root: str) -> DataFrame:
-    return clean_trips(_unioned(spark, root), read_input(spark, root, "payment_types"))
+def _cleaned(spark: SparkSession, root: str, by_time: bool = False, held: DataFrame | None = None) -> DataFrame:
+    return clean_trips(_unioned(spark, root), read_input(spark, root, "payment_types"), by_time=by_time, held=held)
 
 
 def cleaned_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -145,9 +145,13 @@ def cleaned_trips(spark: SparkSession, root: str) -> DataFrame:
     return cleaned
 
 
-def trip_fact_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The trip fact as one lazy plan over the input tables (not written)."""
-    return trip_fact(_cleaned(spark, root), read_input(spark, root, "taxi_zones"))
+def trip_fact_rows(spark: SparkSession, root: str, by_time: bool = False, held: DataFrame | None = None) -> DataFrame:
+    """The trip fact as one lazy plan over the input tables (not written).
+
+    ``by_time`` deals the rows out by pickup time, ready for a table partitioned
+    by date; trips in ``held`` are left out.
+    """
+    return trip_fact(_cleaned(spark, root, by_time, held), read_input(spark, root, "taxi_zones"))
 
 
 def zone_pair_durations(spark: SparkSession, root: str, max_minutes: int = 24 * 60) -> DataFrame:
@@ -202,16 +206,17 @@ def zone_revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- fact loads
 
-def load_fact(spark: SparkSession, rows: DataFrame, fact_path: str, high_water: bool = True) -> None:
+def load_fact(spark: SparkSession, rows: DataFrame, fact_path: str, high_water: bool = True, by_time: bool = False) -> None:
     """Load fact rows: keep pickups after the stored maximum, then merge on trip_id.
 
     The table is partitioned by pickup date, a function of trip_id, so a merge
-    rewrites only the dates the batch touches.
+    rewrites only the dates the batch touches.  Rows that are dealt out
+    ``by_time`` are written where they are.
     """
     if high_water:
         rows = load_after_high_water(spark, rows, fact_path, "pickup_datetime", "pickup_date")
     rows = rows.withColumn("pickup_date", F.to_date("pickup_datetime"))
-    merge_upsert(spark, rows, fact_path, ["trip_id"], "pickup_date", reject_duplicate_keys=False)
+    merge_upsert(spark, rows, fact_path, ["trip_id"], "pickup_date", reject_duplicate_keys=False, gathered=by_time)
 
 
 def read_fact(spark: SparkSession, fact_path: str, extra_columns: tuple[str, ...] = ()) -> DataFrame:
@@ -621,13 +626,14 @@ def fact_rows_for_months(spark: SparkSession, root: str, year: int, months, carr
     """Fact rows built from the given monthly files of both feeds only.
 
     Staging, union and deduplication see only those files' rows.  ``carry``
-    maps raw columns to carry into the fact after its 27 columns.
+    maps raw columns to carry into the fact after its 27 columns.  The rows are
+    dealt out by pickup time.
     """
     extra = list(carry or {})
     green = read_input(spark, root, "green_trips").where(F.col("source_file").isin(monthly_source_files("green", year, months)))
     yellow = read_input(spark, root, "yellow_trips").where(F.col("source_file").isin(monthly_source_files("yellow", year, months)))
     unioned = union_services(stage_green(green, carry), stage_yellow(yellow, carry), extra)
-    cleaned = clean_trips(unioned, read_input(spark, root, "payment_types"), extra)
+    cleaned = clean_trips(unioned, read_input(spark, root, "payment_types"), extra, by_time=True)
     return trip_fact(cleaned, read_input(spark, root, "taxi_zones"), extra)
 
 
@@ -665,23 +671,24 @@ def incremental_fact_by_month(spark: SparkSession, root: str, year: int = 2024,
     configure(spark)
     fact_path = fact_path or new_workspace(spark, "warehouse") + "/fct_trips"
     for m in months:
-        load_fact(spark, fact_rows_for_months(spark, root, year, [m]), fact_path)
+        load_fact(spark, fact_rows_for_months(spark, root, year, [m]), fact_path, by_time=True)
     return read_fact(spark, fact_path)
 
 
-def recover_skipped(spark: SparkSession, rows: DataFrame, fact_path: str) -> DataFrame:
-    """Insert those fact ``rows`` whose trip the table lacks; return them.
+def recover_skipped(spark: SparkSession, root: str, fact_path: str) -> DataFrame:
+    """Insert those trips of the full fact that the table lacks; return them.
 
     Rows already in the table stay as they are.  Run again, also after a run
     that stopped halfway, it inserts only what is still missing.
     """
     finish_rewrites(spark, fact_path)
-    loaded = read_table(spark, fact_path).select("trip_id")
+    rows = trip_fact_rows(spark, root, by_time=True, held=read_table(spark, fact_path))
+    pickup_date = F.to_date("pickup_datetime")
     # written out first, since the table they are compared with is about to change
     skipped_path = new_workspace(spark, "warehouse") + "/skipped_trips"
-    replace_table(rows.join(loaded, "trip_id", "left_anti").select(*FACT_COLUMNS), skipped_path)
-    skipped = read_table(spark, skipped_path)
-    append_table(skipped.withColumn("pickup_date", F.to_date("pickup_datetime")), fact_path, ["pickup_date"])
+    replace_table(rows.withColumn("pickup_date", pickup_date), skipped_path, ["pickup_date"], gathered=True)
+    skipped = read_table(spark, skipped_path).select(*FACT_COLUMNS)
+    append_table(skipped.withColumn("pickup_date", pickup_date), fact_path, ["pickup_date"], gathered=True)
     return skipped
 
 
@@ -694,7 +701,7 @@ def recovered_trips(spark: SparkSession, root: str, fact_path: str | None = None
     if fact_path is None:
         fact_path = new_workspace(spark, "warehouse") + "/fct_trips"
         incremental_fact_by_month(spark, root, fact_path=fact_path)
-    skipped = recover_skipped(spark, trip_fact_rows(spark, root), fact_path)
+    skipped = recover_skipped(spark, root, fact_path)
     return skipped.groupBy("service_type", F.trunc(F.to_date("pickup_datetime"), "month").alias("pickup_month")).agg(
         F.count("*").alias("recovered_trips"), F.sum("total_amount").alias("recovered_amount")
     )

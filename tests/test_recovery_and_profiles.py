@@ -21,6 +21,18 @@ def test_recovery_fills_the_fact_once(spark, sf001, scratch):
     assert warehouse.recovered_trips(spark, sf001, path).count() == 0 and read_table(spark, path).count() == before + added
 
 
+def test_missing_trips_move_once(spark, sf001):
+    key = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
+    everything = {r["trip_id"]: r for r in warehouse.trip_fact_rows(spark, sf001).collect()}
+    held = list(everything.values())[::3]
+    schema = "vendor_id int, pickup_datetime timestamp_ntz, pickup_location_id int, service_type string"
+    rows = warehouse.trip_fact_rows(spark, sf001, by_time=True, held=spark.createDataFrame([tuple(r[c] for c in key) for r in held], schema))
+    assert {r["trip_id"]: r for r in rows.collect()} == {k: r for k, r in everything.items() if k not in {h["trip_id"] for h in held}}
+    # finding them, and bringing those of one date together, takes a single shuffle
+    plan = rows._jdf.queryExecution().sparkPlan().toString() + rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange rangepartitioning") >= 1 and "Exchange hashpartitioning" not in plan
+
+
 def test_trips_land_once_in_any_order(spark, scratch):
     # made-up messages: a replay, a copy with another unknown field, one without a time, and a damaged one
     trip = '{"lpep_pickup_datetime": "2024-10-01 10:00:00", "PULocationID": 1, "tip_amount": 2.5%s}'
