@@ -2,7 +2,7 @@
 time-window replace and delete-insert.
 
 Plain Parquet has no ``MERGE``; partial rewrites are done per partition.
-Merges stage the batch once below the shared folder, list the partitions it
+Merges write the batch once, list the partitions it
 touches and read only those partitions of the table.  Merges, window replaces
 and delete-inserts first write the complete new partitions into a folder of
 the table that readers skip, then replace the old ones from there.  A load
@@ -234,43 +234,58 @@ def merge_upsert(
     """Replace target rows whose key is in ``batch`` and insert the rest.
 
     The partition column must be a function of the key, so a key's old row
-    lives in the partition its new row goes to.  The batch is computed once
-    into a staging folder; the partitions it touches are found by listing
-    that folder, and only their old rows are read (their file schemas alone
-    are merged).  Exactly those partitions are then replaced; every one of them
-    receives batch rows, so none is emptied.
+    lives in the partition its new row goes to.  The batch is computed once,
+    into the folder of partitions on their way in; the partitions it touches are
+    found by listing that folder, and only their old rows are read (their file
+    schemas alone are merged).  The old rows that stay are added there, and
+    exactly those partitions are then replaced; every one of them receives batch
+    rows, so none is emptied.
     Columns new in ``batch`` are added to the table; older rows read them as
     NULL.  A batch that repeats a key is rejected before anything is written.
     ``gathered`` as in :func:`replace_table`.
     """
     finish_rewrites(spark, path)
-    if not reject_duplicate_keys and not partition_dirs(spark, path, partition_col):
+    existing = partition_dirs(spark, path, partition_col)
+    if not reject_duplicate_keys and not existing:
         # A new table and a batch trusted to be unique: write it straight in.
         replace_table(batch, path, [partition_col], gathered)
         return
-    staging = new_workspace(spark, "merge-batch")
-    rows = batch if gathered else batch.hint("rebalance", partition_col)
-    rows.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    prepared = f"{path}/{REWRITES}/{uuid.uuid4().hex}"
+    filled, ready = f"{prepared}/filled", False
     try:
-        touched = partition_dirs(spark, staging, partition_col)
-        existing = partition_dirs(spark, path, partition_col)
+        rows = batch if gathered else batch.hint("rebalance", partition_col)
+        rows.write.partitionBy(partition_col).parquet(filled)
+        touched = partition_dirs(spark, filled, partition_col)
         if not touched and existing:
             return
-        staged = spark.read.schema(batch.schema).parquet(staging)
+        staged = spark.read.schema(batch.schema).parquet(filled)
         if reject_duplicate_keys:
             repeated = staged.groupBy(*keys).count().where("count > 1").limit(1).count()
             if repeated:
                 raise ValueError(f"batch repeats a key of {list(keys)}; nothing was written")
-        old_paths = [existing[name] for name in touched if name in existing]
-        if not old_paths:
+        shared = [name for name in touched if name in existing]
+        if not shared:
             # Only new partitions: no old row is at stake.
-            append_table(staged, path, [partition_col])
+            append_table(staged, path, [partition_col], gathered=True)
+            return
+        old = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*(existing[name] for name in shared))
+        replacing = spark.read.schema(batch.schema).option("basePath", filled).parquet(*(touched[name] for name in shared))
+        kept = _as_partition_of(old, staged, partition_col).join(replacing.select(*keys).distinct(), list(keys), "left_anti")
+        whole = kept.unionByName(staged, allowMissingColumns=True)
+        if {(f.name, f.dataType) for f in whole.schema} != {(f.name, f.dataType) for f in staged.schema}:
+            # The batch lacks a column of the table or has a narrower type: its rows are written again with all columns.
+            overwrite_partitions(spark, whole, path, partition_col)
             return
-        old = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(*old_paths)
-        kept = _as_partition_of(old, staged, partition_col).join(staged.select(*keys).distinct(), list(keys), "left_anti")
-        overwrite_partitions(spark, kept.unionByName(staged, allowMissingColumns=True), path, partition_col)
+        kept = kept.unionByName(staged.limit(0), allowMissingColumns=True)
+        kept.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(filled)
+        _mark(spark, f"{prepared}/ready")
+        ready = True
+        _put_in_place(spark, prepared, path, partition_col)
+        ready = False
     finally:
-        _delete_own(spark, staging)
+        # once ready, a replacement that stopped halfway is left for the next load to finish
+        if not ready:
+            _delete_own(spark, prepared)
 
 
 def high_water_mark(spark: SparkSession, path: str, ts_col: str, partition_col: str | None = None) -> object:

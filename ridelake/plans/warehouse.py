@@ -714,9 +714,9 @@ def widened_fact(spark: SparkSession, root: str, year: int = 2024, fact_path: st
     """
     configure(spark)
     fact_path = fact_path or new_workspace(spark, "warehouse") + "/fct_trips"
-    load_fact(spark, fact_rows_for_months(spark, root, year, [1, 2, 3]), fact_path)
+    load_fact(spark, fact_rows_for_months(spark, root, year, [1, 2, 3]), fact_path, by_time=True)
     carry = {"cbd_congestion_fee": "decimal(18,3)"}
-    load_fact(spark, fact_rows_for_months(spark, root, year, [4, 5, 6], carry), fact_path, high_water=False)
+    load_fact(spark, fact_rows_for_months(spark, root, year, [4, 5, 6], carry), fact_path, high_water=False, by_time=True)
     return read_fact(spark, fact_path, tuple(carry))
 
 

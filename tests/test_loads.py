@@ -218,6 +218,25 @@ def test_stream_reads_log_stored_as_file_or_folder(spark, scratch):
     assert as_file == as_folder
 
 
+def test_merge_writes_its_batch_once(spark, scratch, monkeypatch):
+    path = _fresh(scratch) + "/t"
+    one, two = datetime(2024, 1, 1, 9), datetime(2024, 1, 2, 9)
+    merge_upsert(spark, _rows(spark, [("a", one, 1), ("b", one, 2), ("n", None, 7)]), path, ["k"], "d")
+    prepared = []
+    monkeypatch.setattr(tables, "overwrite_partitions", lambda *args: prepared.append("all rows again"))
+    merge_upsert(spark, _rows(spark, [("b", one, 20), ("c", two, 3), ("n", None, 8)]).withColumn("extra", F.lit(5)), path, ["k"], "d")
+    got = {r["k"]: (r["v"], r["extra"]) for r in read_table(spark, path, merge_schema=True).collect()}
+    assert got == {"a": (1, None), "b": (20, 5), "c": (3, 5), "n": (8, 5)} and prepared == []
+
+
+def test_merge_keeps_columns_that_its_batch_lacks(spark, scratch):
+    path = _fresh(scratch) + "/t"
+    day = datetime(2024, 1, 1, 9)
+    merge_upsert(spark, _rows(spark, [("a", day, 1), ("b", day, 2)]).withColumn("extra", F.lit(5)), path, ["k"], "d")
+    merge_upsert(spark, _rows(spark, [("b", day, 20), ("c", day, 3)]), path, ["k"], "d")
+    assert {r["k"]: (r["v"], r["extra"]) for r in read_table(spark, path).collect()} == {"a": (1, 5), "b": (20, None), "c": (3, None)}
+
+
 def _stop_while_replacing(monkeypatch, load):
     """Run ``load`` until its new partitions are complete, and lose the old partition of 1 January."""
     real = tables._put_in_place
