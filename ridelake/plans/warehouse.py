@@ -232,7 +232,7 @@ def build_trip_fact(spark: SparkSession, root: str) -> DataFrame:
     """Build the trip fact into a fresh table and check its payment codes."""
     configure(spark)
     fact_path = new_workspace(spark, "warehouse") + "/fct_trips"
-    load_fact(spark, trip_fact_rows(spark, root), fact_path)
+    load_fact(spark, trip_fact_rows(spark, root, by_time=True), fact_path, by_time=True)
     fact = read_fact(spark, fact_path)
     _log_report(Q.run_checks(spark, {"fct_trips": fact}, [
         Q.accepted_values("fct_trips", "payment_type", ACCEPTED_PAYMENT_CODES),
@@ -255,7 +255,7 @@ def build_monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Build the trip fact, then the monthly revenue table from it, and check the table."""
     configure(spark)
     base = new_workspace(spark, "warehouse")
-    load_fact(spark, trip_fact_rows(spark, root), f"{base}/fct_trips")
+    load_fact(spark, trip_fact_rows(spark, root, by_time=True), f"{base}/fct_trips", by_time=True)
     replace_table(monthly_zone_revenue(read_fact(spark, f"{base}/fct_trips")), f"{base}/fct_monthly_zone_revenue")
     revenue = read_table(spark, f"{base}/fct_monthly_zone_revenue")
     _log_report(Q.run_checks(spark, {"fct_monthly_zone_revenue": revenue}, REVENUE_CHECKS))

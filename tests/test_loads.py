@@ -218,6 +218,17 @@ def test_stream_reads_log_stored_as_file_or_folder(spark, scratch):
     assert as_file == as_folder
 
 
+def test_gathered_rows_are_written_where_they_are(spark, scratch):
+    root, day = _fresh(scratch), datetime(2024, 1, 1, 9)
+    rows = _rows(spark, [(str(i), day, i) for i in range(30)]).repartition(3)
+    replace_table(rows, f"{root}/replaced", ["d"], gathered=True)
+    append_table(rows, f"{root}/appended", ["d"], gathered=True)
+    merge_upsert(spark, rows, f"{root}/merged", ["k"], "d", reject_duplicate_keys=False, gathered=True)
+    for name in ("replaced", "appended", "merged"):
+        table = read_table(spark, f"{root}/{name}")
+        assert len(table.inputFiles()) == 3 and sorted(r["v"] for r in table.collect()) == list(range(30))
+
+
 def test_merge_writes_its_batch_once(spark, scratch, monkeypatch):
     path = _fresh(scratch) + "/t"
     one, two = datetime(2024, 1, 1, 9), datetime(2024, 1, 2, 9)
